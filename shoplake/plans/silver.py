@@ -32,6 +32,11 @@ def _now(now) -> Column:
     return F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
 
 
+def _raw_text(entity: str, keep_raw: bool) -> list[Column]:
+    """The kept row's raw feed text as ``_raw_<column>`` columns, for contract checks."""
+    return [F.col(c).alias(f"_raw_{c}") for c in FEED_COLUMNS[entity]] if keep_raw else []
+
+
 def keep_keyed(df: DataFrame, keys: list[str]) -> DataFrame:
     """Drop rows whose key columns are NULL or blank after trimming."""
     cond = F.lit(True)
@@ -99,7 +104,7 @@ def product_fields(strict_dates: bool = True) -> dict[str, Column]:
     }
 
 
-def stg_customers(raw: DataFrame, now=None) -> DataFrame:
+def stg_customers(raw: DataFrame, now=None, keep_raw: bool = False) -> DataFrame:
     """Silver customers: trimmed id, lower-cased names and email, upper-cased place names,
     labelled tier and status, and the registration date."""
     rows = newest_row_per_key(keep_keyed(raw, ["customer_id"]), "customers", "customer_id")
@@ -110,10 +115,11 @@ def stg_customers(raw: DataFrame, now=None) -> DataFrame:
                                   "customer_segment", "account_status", "created_date"]],
         "source_file",
         _now(now).alias("updated_at"),
+        *_raw_text("customers", keep_raw),
     )
 
 
-def stg_orders(raw: DataFrame, now=None) -> DataFrame:
+def stg_orders(raw: DataFrame, now=None, keep_raw: bool = False) -> DataFrame:
     """Silver orders: needs an order and a customer id; a bad date stays as NULL."""
     rows = newest_row_per_key(keep_keyed(raw, ["order_id", "customer_id"]), "orders", "order_id")
     f = order_fields()
@@ -123,10 +129,11 @@ def stg_orders(raw: DataFrame, now=None) -> DataFrame:
                                   "shipping_city", "shipping_country"]],
         "source_file",
         _now(now).alias("updated_at"),
+        *_raw_text("orders", keep_raw),
     )
 
 
-def stg_order_items(raw: DataFrame, now=None) -> DataFrame:
+def stg_order_items(raw: DataFrame, now=None, keep_raw: bool = False) -> DataFrame:
     """Silver order lines: needs a line and an order id; the product may be missing."""
     rows = newest_row_per_key(keep_keyed(raw, ["order_item_id", "order_id"]), "order_items", "order_item_id")
     f = order_item_fields()
@@ -136,10 +143,11 @@ def stg_order_items(raw: DataFrame, now=None) -> DataFrame:
                                   "subtotal", "is_returned"]],
         "source_file",
         _now(now).alias("updated_at"),
+        *_raw_text("order_items", keep_raw),
     )
 
 
-def stg_products(raw: DataFrame, now=None) -> DataFrame:
+def stg_products(raw: DataFrame, now=None, keep_raw: bool = False) -> DataFrame:
     """Silver products: title-cased category, sub-category and brand; cost and price as money."""
     rows = newest_row_per_key(keep_keyed(raw, ["product_id"]), "products", "product_id")
     f = product_fields()
@@ -149,4 +157,5 @@ def stg_products(raw: DataFrame, now=None) -> DataFrame:
                                   "cost_price", "stock_quantity", "created_at"]],
         "source_file",
         _now(now).alias("updated_at"),
+        *_raw_text("products", keep_raw),
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from shoplake.sources.layouts import FEED_COLUMNS, feed_schema
 
@@ -16,9 +17,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def as_instants(df: DataFrame) -> DataFrame:
+    """Read zone-less timestamps as UTC instants (the session clock is UTC)."""
+    ntz = [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)]
+    if not ntz:
+        return df
+    return df.withColumns({c: F.col(c).cast("timestamp") for c in ntz})
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one named Parquet table from a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one named Parquet table from a data folder; zone-less timestamps become UTC instants."""
+    return as_instants(spark.read.parquet(table_path(data_dir, name)))
 
 
 def read_raw_csv(spark: SparkSession, path: str, entity: str, multiline: bool = True) -> DataFrame:
