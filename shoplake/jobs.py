@@ -259,3 +259,21 @@ def refreshed_revenue_summary(spark, data_dir):
 
     return gold.mart_revenue_summary(replayed, wh.now)
 
+
+
+# Streams ---------------------------------------------------------------------------
+
+def failure_alerts(spark, data_dir):
+    """Run the failure-alert stream over the job log to completion and return its windows."""
+    from shoplake.sources.tables import table_path
+    from shoplake.streaming.alerts import failure_alert_stream
+
+    wh = _wh(spark, data_dir)
+    root = new_run_dir(spark, "failure-alerts")
+    path = table_path(data_dir, "warehouse_jobs")
+    schema = spark.read.parquet(path).schema
+    for _ in range(2):
+        failure_alert_stream(spark, data_dir, "warehouse_jobs.parquet", schema, f"{root}/result",
+                             f"{root}/checkpoint").awaitTermination()
+    del wh
+    return spark.read.parquet(f"{root}/result")

@@ -198,7 +198,7 @@ def final_audit(spark: SparkSession, state: MergeState) -> DataFrame:
 def current_snapshot(spark: SparkSession, state: MergeState, entity: str) -> str | None:
     """Folder of the snapshot named by the entity's newest COMPLETED batch, if any."""
     done = final_audit(spark, state).where((F.col("entity") == entity) & (F.col("status") == "COMPLETED"))
-    row = done.orderBy(F.col("completed_at").desc(), F.col("snapshot").desc()).select("snapshot").limit(1).collect()
+    row = done.orderBy(F.col("logged_at").desc()).select("snapshot").limit(1).collect()
     return row[0]["snapshot"] if row else None
 
 

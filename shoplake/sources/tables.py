@@ -13,6 +13,11 @@ from pyspark.sql.types import TimestampNTZType
 from shoplake.sources.layouts import FEED_COLUMNS, feed_schema
 
 
+# Sentinel null marker: with it an unquoted empty field reads as NULL while a
+# quoted empty field ("") stays an empty string, as in the landed files.
+UNQUOTED_EMPTY = "\u0001"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -43,7 +48,7 @@ def read_raw_csv(spark: SparkSession, path: str, entity: str, multiline: bool =
         spark.read.schema(feed_schema(entity))
         .option("header", True)
         .option("multiLine", multiline)
-        .option("escape", '"')
+        .option("escape", '"').option("nullValue", UNQUOTED_EMPTY)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
         .csv(path)
@@ -60,7 +65,7 @@ def read_delta_csv(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     df = (
         spark.read.schema(feed_schema(entity))
         .option("header", True)
-        .option("escape", '"')
+        .option("escape", '"').option("nullValue", UNQUOTED_EMPTY)
         .option("pathGlobFilter", f"*_{entity}_delta.csv")
         .option("recursiveFileLookup", True)
         .csv(folder)
