@@ -277,3 +277,54 @@ def failure_alerts(spark, data_dir):
                              f"{root}/checkpoint").awaitTermination()
     del wh
     return spark.read.parquet(f"{root}/result")
+
+
+# Whole-warehouse jobs --------------------------------------------------------------
+
+def full_refresh(spark, data_dir):
+    """Rebuild and write every table, replay late files into silver, rederive gold; list what was written."""
+    from shoplake.plans.refresh import refresh
+
+    return refresh(spark, data_dir, new_run_dir(spark, "refresh"))
+
+
+def starter_queries(spark, data_dir):
+    """The glossary's seven starter lookups in one long table: lookup, position, subject, detail, measure."""
+    from pyspark.sql import functions as F
+
+    from shoplake.operators.measures import ranked_top
+
+    wh = _wh(spark, data_dir)
+    state, _ = _merge_all(spark, data_dir)
+
+    def shape(name, df, subject, detail, measure, order, k):
+        top = ranked_top(df, order, k) if k else df.withColumn("rank", F.lit(None).cast("int"))
+        return top.select(F.lit(name).alias("lookup"), F.col("rank").alias("position"),
+                          F.col(subject).cast("string").alias("subject"),
+                          F.col(detail).cast("string").alias("detail"),
+                          F.col(measure).cast("double").alias("measure"))
+
+    dim = wh.dim_customers
+    newest = wh.fct_orders.select(F.max("order_date")).scalar()
+    parts = [
+        shape("at_risk_customers", dim.where(F.col("churn_risk") == "At Risk"), "customer_id", "customer_segment",
+              "total_lifetime_value", [F.col("total_lifetime_value").desc(), F.col("customer_id")], 100),
+        shape("recent_orders", wh.fct_orders.where(F.col("order_date") >= F.date_sub(newest, 30)), "order_id",
+              "status", "total_amount", [F.col("order_date").desc(), F.col("order_id")], None),
+        shape("latest_revenue", wh.mart_revenue_summary, "country", "summary_date", "gross_revenue",
+              [F.col("summary_date").desc(), F.col("country").asc_nulls_last()], 12),
+        shape("active_products_by_margin", wh.dim_products.where(F.col("is_active")), "product_id", "product_name",
+              "margin_pct", [F.col("margin_pct").desc_nulls_last(), F.col("product_id")], 20),
+        shape("churn_counts", dim.groupBy("churn_risk").agg(F.count(F.lit(1)).alias("customers")), "churn_risk",
+              "churn_risk", "customers", None, None),
+        shape("latest_batches", merge.batch_audit_log(spark, state), "source_file", "entity", "rows_merged",
+              [F.col("completed_at").desc_nulls_last(), F.col("source_file")], 10),
+        shape("at_risk_insights", wh.ai_enriched_profiles.where((F.col("churn_risk") == "At Risk")
+                                                                & F.col("persona_and_strategy").isNotNull()),
+              "customer_id", "persona_and_strategy", "total_lifetime_value",
+              [F.col("total_lifetime_value").desc(), F.col("customer_id")], 5),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

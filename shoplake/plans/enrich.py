@@ -286,6 +286,15 @@ def generate_text(prompts: DataFrame, client_factory: Callable[[], ModelClient],
         StructField("generated_at", TimestampType()),
     ])
     stamp = now
+    # Ship the model-call code and the client's own module with the task, so
+    # workers need not have either installed.
+    import sys
+
+    from pyspark import cloudpickle
+
+    for module in {__name__, getattr(client_factory, "__module__", None)} - {None, "builtins"}:
+        if module in sys.modules:
+            cloudpickle.register_pickle_by_value(sys.modules[module])
 
     def call(batches):
         client = client_factory()

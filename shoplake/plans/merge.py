@@ -263,3 +263,29 @@ def merge_deltas(spark: SparkSession, m: EntityMerge, base: DataFrame, deltas: D
 def batch_audit_log(spark: SparkSession, state: MergeState) -> DataFrame:
     """One row per batch with its final status and counts."""
     return final_audit(spark, state).select(*AUDIT_COLUMNS)
+
+
+def silver_customers_merge(now=None, extra_columns: list[str] = ()) -> EntityMerge:
+    """Replay into silver customers: patch cleaned fields; new customers keep their file."""
+    f = silver.customer_fields()
+    cols = ["first_name", "last_name", "email", "phone", "city", "country", "customer_segment", "account_status"]
+    fields = {c: f[c] for c in cols}
+    fields["created_date"] = f["created_date"]
+    fields["source_file"] = F.col("source_file")
+    for c in extra_columns:
+        fields[c] = F.col(c)
+    spec = UpsertSpec(key="customer_id", patched=cols + list(extra_columns), kept=["created_date", "source_file"],
+                      insert_defaults={"updated_at": _now(now)})
+    return EntityMerge("customers", spec, fields)
+
+
+def silver_products_merge(now=None) -> EntityMerge:
+    """Replay into silver products: overwrite attributes; new products keep their file and creation date."""
+    f = silver.product_fields(strict_dates=False)
+    cols = ["product_name", "category", "sub_category", "brand", "unit_price", "cost_price", "stock_quantity"]
+    fields = {c: f[c] for c in cols}
+    fields["created_at"] = f["created_at"]
+    fields["source_file"] = F.col("source_file")
+    spec = UpsertSpec(key="product_id", overwritten=cols, kept=["created_at", "source_file"],
+                      insert_defaults={"updated_at": _now(now)})
+    return EntityMerge("products", spec, fields)
