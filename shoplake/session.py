@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -25,32 +25,20 @@ def local_session(cores: int = 8, app: str = "shoplake") -> SparkSession:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for written intermediate tables and stream checkpoints.
+    """The folder for written intermediate tables and checkpoints, shared by the driver and all executors.
 
-    It is the cluster's ``spark.checkpoint.dir``. When the session has none
-    (a local run or a test) a fresh private folder is made and registered as
-    the checkpoint folder, so later calls in the same session agree.
+    It lies in the session's ``spark.checkpoint.dir``. Without that setting a
+    session on one machine gets a folder of its own there; a cluster session
+    stops with an error, because no local folder reaches every executor.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="shoplake-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(current)
-    return current.rstrip("/")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors can reach.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shoplake-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the work folder for one run of one job."""
-    base = work_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-
-        return f"{base}/{label}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{label}-", dir=base)
+    """The path of a new folder for one run of one job; Spark makes it on the first write."""
+    return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"

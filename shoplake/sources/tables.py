@@ -30,6 +30,12 @@ def as_instants(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("timestamp") for c in ntz})
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the store that the path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one named Parquet table from a data folder; zone-less timestamps become UTC instants."""
     return as_instants(spark.read.parquet(table_path(data_dir, name)))
@@ -108,10 +114,7 @@ def append_log(df: DataFrame, path: str, day_column: str) -> None:
 
 def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a day-partitioned log; an absent log reads as an empty typed table."""
-    import os
-
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and not os.path.exists(local):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
