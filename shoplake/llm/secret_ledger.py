@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.batches import map_texts
+from shoplake.llm.joins import join_hot_keys
 from shoplake.sources.tables import path_exists
 
 
@@ -103,8 +104,7 @@ def findings_by_document(docs: DataFrame, ledger_path: str, rules: tuple[Rule, .
     """``doc_id`` and its ``findings``, sorted by start: array of (start, rank, kind, end).
 
     Findings of older rule versions are left out. Documents with one text share
-    its findings; empty and NULL texts have none. Repeated rows of one id and
-    text give one result row.
+    its findings; empty and NULL texts have none. Every row gives one row.
     """
     ranks = F.create_map(*[F.lit(x) for i, r in enumerate(rules) for x in (r.kind, i)])
     held = docs.select(F.col(doc_id).alias("doc_id"), blob_address(F.col(text)).alias("blob"))
@@ -114,6 +114,5 @@ def findings_by_document(docs: DataFrame, ledger_path: str, rules: tuple[Rule, .
     keep = F.create_map(*[F.lit(x) for pair in wanted.items() for x in pair])
     valid = F.transform(F.filter("findings", lambda f: F.array_contains(F.col("rules"), keep[f["kind"]])),
                         lambda f: F.struct(f["start"].alias("start"), ranks[f["kind"]].alias("rank"), f["kind"].alias("kind"), f["end"].alias("end")))
-    return (held.join(ledger.select("blob", valid.alias("findings")), "blob", "left")
-            .groupBy("doc_id", "blob").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("findings")))).alias("findings"))
-            .drop("blob"))
+    found = ledger.select("blob", valid.alias("findings")).groupBy("blob").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("findings")))).alias("findings"))
+    return join_hot_keys(held, found, ["blob"], "left").select("doc_id", F.coalesce("findings", F.array().cast(FINDINGS)).alias("findings"))
