@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -32,8 +32,8 @@ def map_texts(table: DataFrame, keep: Sequence[str], text: str, compute: Callabl
 
     ``compute`` gets a list of whole texts (NULL counts as empty) with the
     rows that hold them, and returns one sequence of values for each field of
-    ``made``. A slice holds a few
-    megabytes of text, so a task's memory depends on its longest text only.
+    ``made``. A slice holds about a
+    megabyte of text, so a task's memory depends on its longest text only.
     """
     schema = StructType([table.schema[c] for c in keep] + [StructField(f.name, from_arrow_type(f.type)) for f in made])
     names, types = schema.names, [f.type for f in made]
