@@ -12,12 +12,14 @@ from __future__ import annotations
 import functools
 import json
 import re
+from array import array
 from collections.abc import Sequence
 from math import inf
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
@@ -27,6 +29,12 @@ from shoplake.llm.batches import map_texts
 #: Added to the code of a word's last character where the vocabulary marks word ends.
 LAST = 0x10000
 
+#: Printable ASCII and Latin letters: text on which lower case and letter classes are the same in every Unicode version.
+PLAIN = re.compile("[!-~À-ÖØ-öø-ɏ]+")
+#: Byte-level vocabularies write printable Latin-1 bytes as themselves and the others as characters from 256 on.
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SHOWN)}
+
 
 class Vocabulary:
     """Tokens, merge rules and text splitting of a tokenizers file with byte-level words that hold no white space."""
@@ -38,10 +46,15 @@ class Vocabulary:
             raise ValueError("Only BPE files without decoder and with all merges applied are supported.")
         library = Tokenizer.from_buffer(spec)
         self.normalise, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
+        # The library takes 10 microseconds to split a word. Plain text is split here by the file's own pattern.
+        steps = [s["type"] for s in settings["normalizer"].get("normalizers", [])]
+        cutters = settings["pre_tokenizer"].get("pretokenizers", [])
+        usual = steps == ["NFC", "Replace", "Lowercase"] and [c["type"] for c in cutters] == ["Split", "ByteLevel"] and cutters[0]["invert"]
+        self.plain_words = regex.compile(cutters[0]["pattern"]["Regex"]).findall if usual else None
         self.special = {t["content"]: np.int32(t["id"]).tobytes() for t in settings["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
-        ids = {self._symbols(t): i for t, i in model["vocab"].items()}
+        self.ids = ids = {self._symbols(t): i for t, i in model["vocab"].items()}
         self.length = {i: len(t) for t, i in ids.items()}
         self.rank, self.parts = {}, {}
         for rank, pair in enumerate(model["merges"]):
@@ -92,29 +105,34 @@ class Vocabulary:
     def _word_ids(self, word: str) -> bytes:
         if self.suffix:
             word = word[:-1] + chr(ord(word[-1]) + LAST)
-        longest = lambda at: next(self.automaton.iter_long(word, at))[1]
-        path, at, dead, token = [], 0, set(), longest(0)
+        if (whole := self.ids.get(word)) is not None:
+            return np.int32(whole).tobytes()
+        longest, compatible, length, size = self.automaton.iter_long, self.compatible, self.length, len(word)
+        path, at, dead, token, last = [], 0, set(), next(longest(word))[1], None
         while True:
-            end = at + self.length[token]
-            if end not in dead and (not path or self.compatible(path[-1], token)):
+            end = at + length[token]
+            if end not in dead and (last is None or compatible(last, token)):
                 path.append(token)
-                if end == len(word):
-                    return np.array(path, np.int32).tobytes()
-                at, token = end, longest(end)
+                if end == size:
+                    return array("i", path).tobytes()
+                at, last, token = end, token, next(longest(word, end))[1]
             elif (shorter := self.shorter[token]) is not None:
                 token = shorter
             else:  # nothing fits here: take back the token before, which must then be shorter
                 dead.add(at)
                 token = path.pop()
-                at -= self.length[token]
+                at, last = at - length[token], path[-1] if path else None
 
     def _chunk_ids(self, chunk: str) -> bytes:
+        if self.plain_words and PLAIN.fullmatch(chunk):
+            words = self.plain_words(chunk.lower())
+            return b"".join(self.word_ids(w if w.isascii() else w.encode().decode("latin-1").translate(BYTE_CHARACTERS)) for w in words)
         return b"".join(self.word_ids(word) for word, _ in self.split(self.normalise(chunk)))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers."""
         parts = self.specials.split(text) if self.specials else [text]
-        return b"".join(self.special[p] if i % 2 else b"".join(map(self.chunk_ids, p.split(" "))) for i, p in enumerate(parts))
+        return b"".join(self.special[p] if i % 2 else b"".join(map(self.chunk_ids, p.replace("\n", " ").split(" "))) for i, p in enumerate(parts))
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens of the ids, joined by spaces, copied out of one table of all tokens."""

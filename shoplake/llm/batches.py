@@ -26,14 +26,26 @@ def slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iter
         yield batch.slice(start)
 
 
+def filter_texts(table: DataFrame, text: str, test: Callable[[list[str]], Sequence[bool]]) -> DataFrame:
+    """The rows whose whole text passes ``test``, with all their columns; NULL counts as empty."""
+    place = table.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, place):
+                yield part.filter(pa.array(test([t or "" for t in part.column(place).to_pylist()]), pa.bool_()))
+
+    return table.mapInArrow(run, table.schema)
+
+
 def map_texts(table: DataFrame, keep: Sequence[str], text: str, compute: Callable[[list[str], pa.RecordBatch], Sequence],
               made: Sequence[pa.Field]) -> DataFrame:
     """The ``keep`` columns of every row and the columns that ``compute`` makes of its text.
 
     ``compute`` gets a list of whole texts (NULL counts as empty) with the
     rows that hold them, and returns one sequence of values for each field of
-    ``made``. A slice holds about a
-    megabyte of text, so a task's memory depends on its longest text only.
+    ``made``. A slice holds about a megabyte of text, so a task's memory
+    depends on its longest text only.
     """
     schema = StructType([table.schema[c] for c in keep] + [StructField(f.name, from_arrow_type(f.type)) for f in made])
     names, types = schema.names, [f.type for f in made]

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.batches import map_texts
+from shoplake.llm.batches import filter_texts, map_texts
 
 #: Texts are compressed in blocks of this many bytes. In longer ones a text's own repetitions would hide the dictionary.
 BLOCK = 2048
@@ -109,6 +109,11 @@ def train_quality(labelled: DataFrame, texts_per_label: int = 1500, doc_id: str
     return QualityModel(*dictionaries, *fit_curve(np.array([size_difference(t, *dictionaries) for t in fitted]), y))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
-    """The ``keep`` columns and ``score`` (0 to 1) of every row, from its whole text."""
-    return map_texts(docs, keep, text, lambda texts, _: [[model.score(t) for t in texts]], [pa.field("score", pa.float64())])
+def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5, text: str = "text") -> DataFrame:
+    """The rows that score ``least`` or more, with all their columns."""
+    return filter_texts(docs, text, lambda texts: [model.score(t) >= least for t in texts])
+
+
+def score_quality(docs: DataFrame, model: QualityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id`` and ``score`` (0 to 1) of every row, from its whole text."""
+    return map_texts(docs, [doc_id], text, lambda texts, _: [[model.score(t) for t in texts]], [pa.field("score", pa.float64())])
