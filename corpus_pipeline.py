@@ -18,9 +18,7 @@ from shoplake.sources.tables import read_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model, learned from the folder's labels, finds more likely good than bad."""
-    rows = docs.select(F.struct("*").alias("row"))
-    scored = compression_quality.score_quality(rows, train_document_quality(spark, data_dir), ["row"], "row.text")
-    return scored.where("score >= 0.5").select("row.*")
+    return compression_quality.keep_good(docs, train_document_quality(spark, data_dir))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
