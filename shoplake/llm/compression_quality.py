@@ -89,7 +89,8 @@ def train_quality(labelled: DataFrame, texts_per_label: int = 1500, doc_id: str
 
     At most ``texts_per_label`` whole texts of each label are used, those whose
     ids hash lowest; two thirds build the dictionaries and one third fits the
-    curve. If a label is missing, every text scores the smoothed share of good
+    curve, which is then moved to the share of good labels among all labelled
+    rows. If a label is missing, every text scores the smoothed share of good
     labels (one half without any label).
     """
     rows = labelled.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("text != ''")
@@ -101,12 +102,15 @@ def train_quality(labelled: DataFrame, texts_per_label: int = 1500, doc_id: str
         ids = [r["doc_id"] for r in own.select("doc_id", order.alias("order")).orderBy("order", "doc_id").limit(texts_per_label).collect()]
         held[value] = [r["text"] for r in own.where(F.col("doc_id").isin(ids)).select("doc_id", "text").collect()] if ids else []
     bad, good = held[0], held[1]
+    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    odds = float(np.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1)))
     if min(len(bad), len(good)) < 3:
-        return QualityModel(b"", b"", 0.0, float(np.log((len(good) + 1) / (len(bad) + 1))))
+        return QualityModel(b"", b"", 0.0, odds)
     dictionaries = [build_dictionary(t[len(t) // 3:]) for t in (good, bad)]
     fitted = good[:len(good) // 3] + bad[:len(bad) // 3]
     y = np.array([1.0] * (len(good) // 3) + [0.0] * (len(bad) // 3))
-    return QualityModel(*dictionaries, *fit_curve(np.array([size_difference(t, *dictionaries) for t in fitted]), y))
+    slope, base = fit_curve(np.array([size_difference(t, *dictionaries) for t in fitted]), y)
+    return QualityModel(*dictionaries, slope, base + odds - float(np.log(y.sum() / (len(y) - y.sum()))))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5, text: str = "text") -> DataFrame:

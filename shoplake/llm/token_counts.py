@@ -40,6 +40,8 @@ class PieceCounter:
         self.pieces = functools.lru_cache(maxsize=1 << 20)(self._pieces)
 
     def _pieces(self, pre_token: str) -> int:
+        if pre_token == " ":  # a single space at the end of a text is a piece of its own
+            return 1
         return len(self.model.encode(pre_token[1:]))  # the model puts the first space back
 
     def count(self, text: str) -> int:
