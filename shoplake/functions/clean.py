@@ -14,9 +14,9 @@ from pyspark.sql.types import DecimalType
 MONEY = DecimalType(38, 9)
 
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
-_DECIMAL_LITERAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_INTEGER_LITERAL = r"^[+-]?[0-9]+$"
-_STRICT_TIMESTAMP = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+_DECIMAL_LITERAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_INTEGER_LITERAL = r"^[+-]?[0-9]+\z"
+_STRICT_TIMESTAMP = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 _DATE_PREFIX = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?![0-9])"
 # A word starts after white space or one of - / & #.
 _WORD_BREAK = r"(?<=[\s\-/&#])"

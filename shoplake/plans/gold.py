@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.clean import MONEY
 from shoplake.functions.masking import email_hash, initial, initials_name, mask_phone
 from shoplake.operators.dedup import top_per_group
+from shoplake.operators.hot_keys import join_hot_keys
 from shoplake.operators.measures import band, round_half_up, within_trailing_months
 
 # Lifetime value cut-offs for the customer segment, highest first.
@@ -89,7 +90,10 @@ def dim_customers_analyst(dim: DataFrame) -> DataFrame:
 
 def margin_pct(price: Column, cost: Column) -> Column:
     """(price - cost) / price x 100 to two places, NULL unless both exist and price > 0."""
-    return F.when(price > 0, round_half_up((price - cost) * 100 / price, 2))
+    # Wide decimals leave a quotient six places, which would round it twice; prices up to 10**11 keep fifteen.
+    exact = lambda p, c: round_half_up((p - c) * 100 / p, 2)
+    narrow = [c.try_cast("decimal(20,9)") for c in (price, cost)]
+    return F.when(price > 0, F.coalesce(exact(*narrow), exact(price, cost)))
 
 
 def dim_products(products: DataFrame, now=None) -> DataFrame:
@@ -239,7 +243,8 @@ def rpt_cco_dashboard(fct: DataFrame, analyst: DataFrame, months: int = 24) -> D
     window = fct.where(within_trailing_months(F.col("order_date"), anchor, months))
     labels = analyst.select("customer_id", "customer_segment", "churn_risk", "lifetime_value_band")
     unknown = F.lit("Unknown")
-    return window.join(labels, "customer_id", "left").select(
+    # The fact already lies by customer; dealt anew, a customer with many orders can be split.
+    return join_hot_keys(window, labels, ["customer_id"], "left").select(
         "order_id", "order_date",
         F.date_format("order_date", "yyyy-MM").alias("year_month"),
         "customer_id",
@@ -265,7 +270,9 @@ def rpt_cpo_dashboard(items: DataFrame, fct: DataFrame, products: DataFrame, ups
     advice = upsell.select(
         "product_id", "upsell_strategy", F.col("generation_status").alias("upsell_status")
     )
-    lines = items.join(orders, "order_id").join(catalogue, "product_id").join(advice, "product_id", "left")
+    # The small sides meet first, so that a product on many lines is joined once and can be split.
+    described = catalogue.join(advice, "product_id", "left")
+    lines = join_hot_keys(items.join(orders, "order_id"), described, ["product_id"])
     return lines.select(
         "order_item_id", "order_date",
         F.date_format("order_date", "yyyy-MM").alias("year_month"),

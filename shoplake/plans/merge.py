@@ -1,6 +1,6 @@
 """Audited, replay-safe merges of late delta files into the warehouse tables.
 
-Each delta file is one batch, keyed by entity and file name. A run takes
+Each delta file is one batch, keyed by target table and file name. A run takes
 the files that have no COMPLETED audit row, orders them by arrival time and
 name, folds them into the current snapshot in one pass (equal to applying
 them one at a time), writes the result to a new snapshot folder and then
@@ -38,11 +38,12 @@ AUDIT_SCHEMA = StructType([
     StructField("started_at", TimestampType()),
     StructField("completed_at", TimestampType()),
     StructField("run_id", StringType()),
+    StructField("target", StringType()),
     StructField("snapshot", StringType()),
     StructField("logged_at", TimestampType()),
 ])
-# Columns of the published audit table; the snapshot folder and log time stay internal.
-AUDIT_COLUMNS = [f.name for f in AUDIT_SCHEMA.fields if f.name not in ("snapshot", "logged_at")]
+# Columns of the published audit table; the target, snapshot folder and log time stay internal.
+AUDIT_COLUMNS = [f.name for f in AUDIT_SCHEMA.fields if f.name not in ("target", "snapshot", "logged_at")]
 
 
 @dataclass
@@ -55,8 +56,12 @@ class EntityMerge:
     fields: dict[str, Column]
     # Extra key columns a change row must carry (non-blank after trimming).
     required: list[str] = field(default_factory=list)
-    # Name of the column recording each row's file, set on insert, if any.
-    file_column: str | None = None
+    # Layer of the target table, so that one state folder serves several tables of an entity.
+    layer: str = "gold"
+
+    @property
+    def target(self) -> str:
+        return f"{self.layer}.{self.entity}"
 
 
 def _now(now) -> Column:
@@ -114,7 +119,7 @@ def silver_orders_merge(now=None) -> EntityMerge:
         kept=["customer_id", "order_date", "source_file"],
         insert_defaults={"updated_at": _now(now)},
     )
-    return EntityMerge("orders", spec, fields, required=["customer_id"])
+    return EntityMerge("orders", spec, fields, required=["customer_id"], layer="silver")
 
 
 def order_items_merge(now=None) -> EntityMerge:
@@ -154,7 +159,7 @@ def change_rows(deltas: DataFrame, m: EntityMerge) -> DataFrame:
     """
     key = FEED_KEYS[m.entity]
     first_landing = deltas.groupBy("source_file").agg(F.min("landed_at").alias("_first_landed"))
-    rows = deltas.join(F.broadcast(first_landing), "source_file").where(F.col("landed_at") == F.col("_first_landed"))
+    rows = deltas.join(first_landing, "source_file").where(F.col("landed_at") == F.col("_first_landed"))
     cond = blank_to_null(F.col(key)).isNotNull()
     for c in m.required:
         cond = cond & blank_to_null(F.col(c)).isNotNull()
@@ -181,8 +186,8 @@ class MergeState:
     def audit_path(self) -> str:
         return f"{self.root}/batch_audit_log"
 
-    def snapshot_path(self, entity: str, run_id: str) -> str:
-        return f"{self.root}/snapshots/{entity}/{run_id}"
+    def snapshot_path(self, target: str, run_id: str) -> str:
+        return f"{self.root}/snapshots/{target}/{run_id}"
 
 
 def final_audit(spark: SparkSession, state: MergeState) -> DataFrame:
@@ -190,20 +195,20 @@ def final_audit(spark: SparkSession, state: MergeState) -> DataFrame:
     log = read_log(spark, state.audit_path, AUDIT_SCHEMA)
     # Rows are ranked by the wall-clock time they were logged, so the report
     # clock (which may be fixed for reproducible reruns) never decides.
-    best = log.groupBy("entity", "batch_id").agg(
+    best = log.groupBy("batch_id").agg(
         F.max(F.struct(F.col("logged_at").alias("_r"), *AUDIT_SCHEMA.fieldNames())).alias("_b"))
     return best.select(*[F.col(f"_b.{c}").alias(c) for c in AUDIT_SCHEMA.fieldNames()])
 
 
-def current_snapshot(spark: SparkSession, state: MergeState, entity: str) -> str | None:
-    """Folder of the snapshot named by the entity's newest COMPLETED batch, if any."""
-    done = final_audit(spark, state).where((F.col("entity") == entity) & (F.col("status") == "COMPLETED"))
+def current_snapshot(spark: SparkSession, state: MergeState, target: str) -> str | None:
+    """Folder of the snapshot named by the target's newest COMPLETED batch, if any."""
+    done = final_audit(spark, state).where((F.col("target") == target) & (F.col("status") == "COMPLETED"))
     row = done.orderBy(F.col("logged_at").desc()).select("snapshot").limit(1).collect()
     return row[0]["snapshot"] if row else None
 
 
-def batch_id(entity: str, source_file: str) -> str:
-    return str(uuid.uuid5(uuid.NAMESPACE_URL, f"batch:{entity}:{source_file}"))
+def batch_id(target: str, source_file: str) -> str:
+    return str(uuid.uuid5(uuid.NAMESPACE_URL, f"batch:{target}:{source_file}"))
 
 
 def merge_deltas(spark: SparkSession, m: EntityMerge, base: DataFrame, deltas: DataFrame, state: MergeState,
@@ -217,12 +222,12 @@ def merge_deltas(spark: SparkSession, m: EntityMerge, base: DataFrame, deltas: D
     """
     run_id = run_id or uuid.uuid4().hex
     audit = final_audit(spark, state)
-    completed = audit.where((F.col("entity") == m.entity) & (F.col("status") == "COMPLETED")).select("source_file")
+    completed = audit.where((F.col("target") == m.target) & (F.col("status") == "COMPLETED")).select("source_file")
     pending = deltas.join(completed, "source_file", "left_anti")
 
     # Pending file names drive the audit rows; a run touches a bounded number of files.
     files = [r["source_file"] for r in pending.select("source_file").distinct().orderBy("source_file").collect()]
-    snap = current_snapshot(spark, state, m.entity)
+    snap = current_snapshot(spark, state, m.target)
     target = spark.read.parquet(snap) if snap else base
     if widen_from is not None:
         target, _ = widen_table(target, widen_from, FEED_COLUMNS[m.entity] + ["source_file", "landed_at"])
@@ -230,24 +235,25 @@ def merge_deltas(spark: SparkSession, m: EntityMerge, base: DataFrame, deltas: D
         return target
 
     started = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    ids = {f: batch_id(m.entity, f) for f in files}
+    ids = {f: batch_id(m.target, f) for f in files}
 
     def log(status: str, counts: DataFrame | None = None, error: str | None = None, snapshot: str | None = None):
         wall = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         stamp = now or wall
         rows = spark.createDataFrame(
             [(ids[f], f, m.entity, status, None, None, None, error, started,
-              None if status == "RUNNING" else stamp, run_id, snapshot, wall) for f in files], AUDIT_SCHEMA)
+              None if status == "RUNNING" else stamp, run_id, m.target, snapshot, wall) for f in files], AUDIT_SCHEMA)
         if counts is not None:
             rows = rows.drop("rows_merged", "rows_inserted", "rows_updated").join(counts, "source_file", "left")
-            rows = rows.select(*AUDIT_SCHEMA.fieldNames())
+            # A file without a valid row merged nothing.
+            rows = rows.fillna(0, ["rows_merged", "rows_inserted", "rows_updated"]).select(*AUDIT_SCHEMA.fieldNames())
         append_log(rows, state.audit_path, "started_at")
 
     log("RUNNING")
     try:
         changes = change_rows(pending, m)
         result, per_row = fold_changes(target, changes, m.spec)
-        out = state.snapshot_path(m.entity, run_id)
+        out = state.snapshot_path(m.target, run_id)
         result.write.mode("overwrite").parquet(out)
         counts = per_row.groupBy(F.col("_order.file").alias("source_file")).agg(
             F.count(F.lit(1)).cast("bigint").alias("rows_merged"),
@@ -255,7 +261,7 @@ def merge_deltas(spark: SparkSession, m: EntityMerge, base: DataFrame, deltas: D
             F.count_if(~F.col("_inserted")).cast("bigint").alias("rows_updated"))
         log("COMPLETED", counts=counts, snapshot=out)
     except Exception as exc:
-        log("ERROR", error=f"{type(exc).__name__}: {exc}"[:1000])
+        log("ERROR", error=f"{type(exc).__name__}: {exc}")
         raise
     return spark.read.parquet(out)
 
@@ -276,7 +282,7 @@ def silver_customers_merge(now=None, extra_columns: list[str] = ()) -> EntityMer
         fields[c] = F.col(c)
     spec = UpsertSpec(key="customer_id", patched=cols + list(extra_columns), kept=["created_date", "source_file"],
                       insert_defaults={"updated_at": _now(now)})
-    return EntityMerge("customers", spec, fields)
+    return EntityMerge("customers", spec, fields, layer="silver")
 
 
 def silver_products_merge(now=None) -> EntityMerge:
@@ -288,4 +294,4 @@ def silver_products_merge(now=None) -> EntityMerge:
     fields["source_file"] = F.col("source_file")
     spec = UpsertSpec(key="product_id", overwritten=cols, kept=["created_at", "source_file"],
                       insert_defaults={"updated_at": _now(now)})
-    return EntityMerge("products", spec, fields)
+    return EntityMerge("products", spec, fields, layer="silver")

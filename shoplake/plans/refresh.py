@@ -22,7 +22,7 @@ from shoplake.sources.tables import read_table, write_table
 # Storage layout of the written tables: (partition columns, sort columns).
 LAYOUTS = {
     "fct_orders": (["order_month"], ["customer_id", "status"]),
-    "mart_revenue_summary": ([], ["summary_date", "country"]),
+    "mart_revenue_summary": (["summary_date"], ["country"]),
     "dim_customers": ([], ["customer_segment", "country"]),
     "dim_products": ([], ["category", "brand"]),
     "mart_executive_summary": ([], ["customer_segment", "churn_risk", "country"]),
@@ -35,9 +35,8 @@ def _write(spark: SparkSession, df: DataFrame, out_dir: str, name: str, written:
     if "order_month" in parts:
         df = df.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
     write_table(df, path, partition_by=parts or None, sort_by=sort or None)
-    stored = spark.read.parquet(path)
-    if "order_month" in parts:
-        stored = stored.drop("order_month")
+    # Partition columns come back last, so the table's own order is restored.
+    stored = spark.read.parquet(path).select([c for c in df.columns if c != "order_month"])
     written[name] = path
     return stored
 
@@ -97,5 +96,5 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str, now: dt.datetime |
 
 
 def merge_entity(silver_name: str) -> str:
-    return {"stg_customers": "customers", "stg_orders": "orders", "stg_order_items": "order_items",
-            "stg_products": "products"}[silver_name]
+    return {"stg_customers": "silver.customers", "stg_orders": "silver.orders", "stg_order_items": "gold.order_items",
+            "stg_products": "silver.products"}[silver_name]

@@ -93,7 +93,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     """
     out = df
     if partition_by:
-        out = out.repartition(*[F.col(c) for c in partition_by])
+        # Rows of a folder come together, but one that is large is split among tasks.
+        out = out.hint("rebalance", *[F.col(c) for c in partition_by])
     if sort_by or partition_by:
         out = out.sortWithinPartitions(*((partition_by or []) + (sort_by or [])))
     writer = out.write.mode("overwrite")
