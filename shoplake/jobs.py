@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from shoplake.plans import analyses, dashboards, enrich, governance, merge, operations, quality
+from shoplake.plans import analyses, dashboards, enrich, governance, merge, operations, paging, quality
 from shoplake.plans.warehouse import Warehouse
 from shoplake.session import new_run_dir
 from shoplake.sources.layouts import DELTA_TABLES, RAW_TABLES
@@ -124,6 +124,19 @@ def revenue_vs_target(spark, data_dir):
     return analyses.revenue_vs_target(wh.mart_revenue_summary, wh.revenue_targets)
 
 
+def revenue_vs_target_by_region(spark, data_dir):
+    wh = _wh(spark, data_dir)
+    return analyses.revenue_vs_target_by_region(wh.mart_revenue_summary, wh.revenue_targets, wh.table("sales_regions"))
+
+
+def net_revenue(spark, data_dir):
+    wh = _wh(spark, data_dir)
+    return analyses.net_revenue(wh.stg_orders, wh.stg_order_items, wh.stg_products)
+
+
+def order_pages(spark, data_dir): return paging.order_pages(rpt_cco_dashboard(spark, data_dir))
+
+
 def category_buyer_mix(spark, data_dir):
     wh = _wh(spark, data_dir)
     return analyses.category_buyer_mix(wh.rpt_cpo_dashboard, wh.fct_orders)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shoplake.functions.clean import MONEY, trim_all
+from shoplake.operators.hot_keys import join_hot_keys
 from shoplake.operators.measures import ranked_top, ratio, within_trailing_months
 from shoplake.operators.ranking import value_at_rank
 from shoplake.plans.dashboards import AT_RISK_LABELS, DEFAULT_END, DEFAULT_START, in_range, share_of_total
@@ -186,6 +187,43 @@ def revenue_vs_target(mart: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+def revenue_vs_target_by_region(mart: DataFrame, targets: DataFrame, regions: DataFrame) -> DataFrame:
+    """Monthly revenue per sales region against the targets of its countries, with year-to-date totals.
+
+    Countries without a region form a group of their own. A month with a
+    target but no revenue has a row too, up to the latest month with orders.
+    """
+    norm = F.lower(trim_all(F.col("country"))).alias("place")
+    region_of = regions.groupBy(norm).agg(F.min("region").alias("region"))
+    earned = mart.where(F.col("country").isNotNull()).select("summary_date", norm, F.col("gross_revenue").alias("revenue"), F.lit(None).cast(TARGET_MONEY).alias("target"))
+    planned = (targets.where(F.col("target_month") <= mart.select(F.max("summary_date")).scalar())
+               .select("target_month", norm, F.lit(None).cast(MONEY).alias("revenue"), "target_revenue"))
+    rows = (earned.union(planned).join(region_of, "place", "left").groupBy("summary_date", "region")
+            .agg(F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("target").cast(TARGET_MONEY).alias("target")))
+    ytd = Window.partitionBy("region", F.year("summary_date")).orderBy("summary_date").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.select(
+        "summary_date", "region", "revenue", "target",
+        F.when(F.col("target") != 0, ratio(F.col("revenue"), F.col("target"))).alias("attainment"),
+        F.sum("revenue").over(ytd).cast(MONEY).alias("ytd_revenue"), F.sum("target").over(ytd).cast(TARGET_MONEY).alias("ytd_target"))
+
+
+def net_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per month and category, less that of cancelled orders and of returned goods.
+
+    A line of a cancelled order counts as cancelled only, even if it was returned.
+    """
+    dated = orders.where(F.col("order_date").isNotNull()).select("order_id", F.trunc("order_date", "month").alias("month"), "status")
+    lines = join_hot_keys(items.join(dated, "order_id"), products.select("product_id", "category"), ["product_id"], "left")
+    cancelled = F.coalesce(F.col("status") == "cancelled", F.lit(False))
+    returned = ~cancelled & (F.coalesce(F.col("status") == "returned", F.lit(False)) | F.coalesce("is_returned", F.lit(False)))
+    amount = lambda kind: F.coalesce(F.sum(F.when(kind, F.col("subtotal"))), F.lit(0)).cast(MONEY)
+    sums = lines.groupBy("month", "category").agg(
+        amount(F.lit(True)).alias("gross_revenue"), amount(cancelled).alias("cancelled_revenue"), amount(returned).alias("returned_revenue"),
+        F.try_divide(F.count_if(returned), F.count_if(~cancelled)).cast("double").alias("return_rate"))
+    net = F.col("gross_revenue") - F.col("cancelled_revenue") - F.col("returned_revenue")
+    return sums.select("month", "category", "gross_revenue", "cancelled_revenue", "returned_revenue", net.cast(MONEY).alias("net_revenue"), "return_rate")
+
+
 def unit_economics(cpo: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Revenue, units and buyers per brand, category and sub-category, with per-buyer and per-unit revenue.
 
