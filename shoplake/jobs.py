@@ -1,8 +1,7 @@
 """One entry point per report or job: ``name(spark, data_dir) -> DataFrame``.
 
 ``data_dir`` holds the landed input tables as Parquet (``raw_orders.parquet``
-and so on). Each function builds its table from the inputs with the
-warehouse's fixed report clock, so reruns give equal results. Jobs with
+and so on). Each function builds its table from the inputs. Jobs with
 side effects (merges, streams, the full refresh) write under the session's
 shared work folder (``spark.checkpoint.dir``) and return what they wrote.
 """
@@ -11,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from shoplake.plans import analyses, dashboards, enrich, governance, merge, operations, paging, quality
+from shoplake.plans import analyses, checked_refresh as checked, dashboards, enrich, governance, merge, operations, paging, people, purchases, quality
 from shoplake.plans.warehouse import Warehouse
 from shoplake.session import new_run_dir
 from shoplake.sources.layouts import DELTA_TABLES, RAW_TABLES
@@ -142,6 +141,28 @@ def category_buyer_mix(spark, data_dir):
     return analyses.category_buyer_mix(wh.rpt_cpo_dashboard, wh.fct_orders)
 
 
+# Customers and purchases -------------------------------------------------------
+
+def customer_history(spark, data_dir):
+    wh = _wh(spark, data_dir)
+    return people.contact_history(wh.stg_customers, wh.deltas("customers"))
+
+
+def customer_identity_groups(spark, data_dir): return people.identity_groups(_wh(spark, data_dir).stg_customers)
+
+
+def bought_together(spark, data_dir):
+    wh = _wh(spark, data_dir)
+    return purchases.bought_together(wh.stg_orders, wh.stg_order_items, wh.stg_products)
+
+
+def repurchase_scores(spark, data_dir):
+    """Scores of the last 90 days beside what happened; those for the 90 days after the data are written to the work folder."""
+    past, coming = purchases.scored_repurchases(_wh(spark, data_dir).stg_orders)
+    coming.write.parquet(new_run_dir(spark, "coming-repurchases"))
+    return past
+
+
 # Quality and governance --------------------------------------------------------
 
 def raw_key_duplicates(spark, data_dir):
@@ -301,6 +322,18 @@ def full_refresh(spark, data_dir):
     return refresh(spark, data_dir, new_run_dir(spark, "refresh"))
 
 
+def checked_refresh(spark, data_dir):
+    """Rebuild silver and gold tables with all late files, and count the violations of their key checks."""
+    return checked.key_checks(checked.refresh_tables(_wh(spark, data_dir), new_run_dir(spark, "checked-refresh"), "first"))
+
+
+def refresh_consistency(spark, data_dir):
+    """The gold tables of a refresh against those of the batch merges; neither skips what the other has logged."""
+    refreshed = checked.refresh_tables(_wh(spark, data_dir), new_run_dir(spark, "consistency"), "first")
+    _, merged = _merge_all(spark, data_dir, ("customers", "orders", "products"))
+    return checked.compare_tables(refreshed, {"dim_customers": merged["customers"], "fct_orders": merged["orders"], "dim_products": merged["products"]})
+
+
 def starter_queries(spark, data_dir):
     """The glossary's seven starter lookups in one long table: lookup, position, subject, detail, measure."""
     from pyspark.sql import functions as F

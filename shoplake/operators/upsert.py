@@ -40,13 +40,12 @@ class UpsertSpec:
     derived: dict[str, Column] = field(default_factory=dict)
 
 
-def fold_changes(target: DataFrame, changes: DataFrame, spec: UpsertSpec) -> tuple[DataFrame, DataFrame]:
+def fold_changes(target: DataFrame, changes: DataFrame, spec: UpsertSpec) -> DataFrame:
     """Fold ordered change rows into ``target`` in one grouped aggregate.
 
     ``changes`` holds at most one row per (``_order``, key), where ``_order``
-    is a struct that sorts files in application order. Returns the final
-    table (columns of ``target``) and a per-change-row table of
-    ``(_order, key, _inserted)``.
+    is a struct that sorts files in application order. Returns the columns
+    of ``target`` and ``_inserted_by``, the file that inserted a new key.
     """
     k = spec.key
     lowest = F.struct(F.lit(None).cast("timestamp").alias("landed_at"), F.lit(None).cast("string").alias("file"))
@@ -93,14 +92,8 @@ def fold_changes(target: DataFrame, changes: DataFrame, spec: UpsertSpec) -> tup
         else:
             expr = F.when(is_new, spec.insert_defaults.get(c, F.lit(None))).otherwise(F.col(f"_rest.{c}"))
         out[c] = expr.cast(target.schema[c].dataType).alias(c)
-    result = folded.select(*out.values(), touched.alias("_touched"))
+    result = folded.select(*out.values(), touched.alias("_touched"), F.when(is_new, F.col("_first_order.file")).alias("_inserted_by"))
     for c, expr in spec.derived.items():
         result = result.withColumn(c, F.when(F.col("_touched"), expr).otherwise(F.col(c))
                                    .cast(target.schema[c].dataType))
-    result = result.select(*target.columns)
-
-    per_row = changes.select("_order", k).join(folded.select(k, "_in_target", "_first_order"), k).select(
-        "_order", k,
-        ((F.col("_in_target").isNull() | ~F.col("_in_target")) & (F.col("_order") == F.col("_first_order")))
-        .alias("_inserted"))
-    return result, per_row
+    return result.select(*target.columns, "_inserted_by")

@@ -263,23 +263,28 @@ def enrichment_retry_targets(cust_prompts: DataFrame, prod_prompts: DataFrame, r
 
 # Model calls ----------------------------------------------------------------
 
-ModelClient = Callable[[list[str]], list[tuple[str | None, str]]]
-"""A text model: takes a list of prompts and returns ``(raw_text, status)`` per prompt,
-where an empty status means success and anything else is the error text."""
+ModelClient = Callable[..., list[tuple[str | None, str]]]
+"""A text model, called as ``client(keys, prompts, temperature=..., max_tokens=...)``. The keys label the
+requests. It returns ``(raw_text, status)`` per prompt, where an empty status means success and anything
+else is the error text."""
 
 
 def generate_text(prompts: DataFrame, client_factory: Callable[[], ModelClient], key: str,
-                  parallel: int = 10, chunk: int = 1000, now=None) -> DataFrame:
+                  parallel: int = 10, chunk: int = 1000, now=None, temperature: float = DEFAULT_TEMPERATURE,
+                  max_tokens: int = DEFAULT_MAX_TOKENS, label: str | None = None) -> DataFrame:
     """Call the model on every prompt in bounded concurrent chunks.
 
+    ``label`` names a further column to return with each reply.
+
     Prompts are spread over ``parallel`` tasks, which bounds the number of
     concurrent callers; each task builds one client and sends ``chunk``
     prompts per call. A failing call becomes an error status on its rows
     instead of failing the job. Calls are side effects: write the result
     before anything else reads it, since a retried task calls again.
     """
+    kept = [key, label] if label else [key]
     out_schema = StructType([
-        StructField(key, StringType()),
+        *[StructField(c, StringType()) for c in kept],
         StructField("prompt", StringType()),
         StructField("raw_text", StringType()),
         StructField("status", StringType()),
@@ -303,43 +308,49 @@ def generate_text(prompts: DataFrame, client_factory: Callable[[], ModelClient],
                 part = pdf.iloc[start:start + chunk]
                 prompts_list = part["prompt"].tolist()
                 try:
-                    answers = client(prompts_list)
+                    answers = client(part[key].tolist(), prompts_list, temperature=temperature, max_tokens=max_tokens)
                 except Exception as exc:  # the model failed for the whole chunk
                     answers = [(None, f"{type(exc).__name__}: {exc}")] * len(prompts_list)
                 when = pd.Timestamp.now(tz="UTC").tz_localize(None) if stamp is None else pd.Timestamp(stamp)
                 yield pd.DataFrame({
-                    key: part[key].tolist(),
+                    **{c: part[c].tolist() for c in kept},
                     "prompt": prompts_list,
                     "raw_text": [a[0] for a in answers],
                     "status": [a[1] for a in answers],
                     "generated_at": [when] * len(prompts_list),
                 })
 
-    return prompts.select(key, "prompt").repartition(parallel, key).mapInPandas(call, out_schema)
-
-
-def as_replies(generated: DataFrame, subject_type: str, key: str, first_id: int = 0) -> DataFrame:
-    """Shape generated rows like recorded replies, with ids unique within this result."""
-    return generated.select(
-        (F.lit(first_id) + F.monotonically_increasing_id()).cast("bigint").alias("reply_id"),
-        F.lit(subject_type).alias("subject_type"),
-        F.col(key).alias("subject_id"),
-        "prompt", "raw_text", "status", "generated_at",
-    )
+    return prompts.select(*kept, "prompt").repartition(parallel, key).mapInPandas(call, out_schema)
 
 
-def retry_failed(targets: DataFrame, replies: DataFrame, client_factory: Callable[[], ModelClient],
+def retry_failed(targets: DataFrame, replies: DataFrame, client_factory: Callable[[], ModelClient], path: str,
                  parallel: int = 10, now=None) -> DataFrame:
-    """Regenerate only the failed subjects and add the new replies; the newest reply per subject wins."""
-    next_id = replies.select(F.coalesce(F.max("reply_id"), F.lit(0)) + 1).scalar()
-    fresh = []
-    for kind in ("customer", "product"):
-        todo = targets.where(F.col("subject_type") == kind).select(F.col("subject_id"), "prompt")
-        gen = generate_text(todo, client_factory, "subject_id", parallel=parallel, now=now)
-        fresh.append(gen.select(F.lit(kind).alias("subject_type"), "*"))
-    new = fresh[0].unionByName(fresh[1])
-    new = new.select(
-        (next_id + F.monotonically_increasing_id()).cast("bigint").alias("reply_id"),
-        "subject_type", "subject_id", "prompt", "raw_text", "status", "generated_at",
-    )
-    return replies.select(*new.columns).unionByName(new)
+    """Call the model again for the failed subjects only, and return the old replies with the new ones.
+
+    New replies are written to ``path``, a new folder, before anything reads
+    them. They are later than all old ones, so each subject's newest reply
+    counts, and a second retry calls only those that failed again.
+    """
+    last = replies.agg(F.coalesce(F.max("reply_id"), F.lit(0)).alias("id"), F.max("generated_at").alias("at")).first()
+    todo = targets.select(F.to_json(F.struct("subject_type", "subject_id")).alias("subject"), "subject_id", "prompt")
+    made = generate_text(todo, client_factory, "subject_id", parallel=parallel, now=now, label="subject")
+    subject = F.from_json("subject", "subject_type string, subject_id string")
+    made.select(
+        (F.lit(last["id"] + 1) + F.monotonically_increasing_id()).cast("bigint").alias("reply_id"),
+        subject["subject_type"].alias("subject_type"), "subject_id", "prompt", "raw_text", "status",
+        F.greatest("generated_at", F.lit(last["at"]).cast("timestamp") + F.expr("INTERVAL 1 MICROSECOND")).alias("generated_at"),
+    ).write.parquet(path)
+    new = replies.sparkSession.read.parquet(path)
+    return replies.select(new.columns).unionByName(new)
+
+
+def latest_replies(cust_prompts: DataFrame, prod_prompts: DataFrame, replies: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each eligible subject's newest reply, how many it has had, and whether it was among the ``targets`` of a retry."""
+    eligible = (cust_prompts.select(F.lit("customer").alias("subject_type"), F.col("customer_id").alias("subject_id"))
+                .unionByName(prod_prompts.select(F.lit("product").alias("subject_type"), F.col("product_id").alias("subject_id"))))
+    subject = ["subject_type", "subject_id"]
+    newest = F.max(F.struct("generated_at", "reply_id", "raw_text", "status")).alias("newest")
+    latest = replies.groupBy(*subject).agg(newest, F.count("*").alias("calls"))
+    retried = targets.select(*subject, F.lit(True).alias("retried"))
+    return (eligible.join(latest, subject).join(retried, subject, "left")
+            .select(*subject, "newest.raw_text", "newest.status", "calls", F.coalesce("retried", F.lit(False)).alias("retried")))

@@ -207,6 +207,16 @@ def current_snapshot(spark: SparkSession, state: MergeState, target: str) -> str
     return row[0]["snapshot"] if row else None
 
 
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """A merged table without the column that names the file behind each new key."""
+    return spark.read.parquet(path).drop("_inserted_by")
+
+
+def apply_all(m: EntityMerge, base: DataFrame, deltas: DataFrame) -> DataFrame:
+    """``base`` after every delta file, whatever has been merged or logged elsewhere."""
+    return fold_changes(base, change_rows(deltas, m), m.spec).drop("_inserted_by")
+
+
 def batch_id(target: str, source_file: str) -> str:
     return str(uuid.uuid5(uuid.NAMESPACE_URL, f"batch:{target}:{source_file}"))
 
@@ -228,7 +238,7 @@ def merge_deltas(spark: SparkSession, m: EntityMerge, base: DataFrame, deltas: D
     # Pending file names drive the audit rows; a run touches a bounded number of files.
     files = [r["source_file"] for r in pending.select("source_file").distinct().orderBy("source_file").collect()]
     snap = current_snapshot(spark, state, m.target)
-    target = spark.read.parquet(snap) if snap else base
+    target = read_snapshot(spark, snap) if snap else base
     if widen_from is not None:
         target, _ = widen_table(target, widen_from, FEED_COLUMNS[m.entity] + ["source_file", "landed_at"])
     if not files:
@@ -251,19 +261,20 @@ def merge_deltas(spark: SparkSession, m: EntityMerge, base: DataFrame, deltas: D
 
     log("RUNNING")
     try:
-        changes = change_rows(pending, m)
-        result, per_row = fold_changes(target, changes, m.spec)
-        out = state.snapshot_path(m.target, run_id)
-        result.write.mode("overwrite").parquet(out)
-        counts = per_row.groupBy(F.col("_order.file").alias("source_file")).agg(
-            F.count(F.lit(1)).cast("bigint").alias("rows_merged"),
-            F.count_if("_inserted").cast("bigint").alias("rows_inserted"),
-            F.count_if(~F.col("_inserted")).cast("bigint").alias("rows_updated"))
+        # Both are counted as written, so neither the feeds nor the fold are computed again.
+        changes, out = f"{state.root}/changes/{m.target}/{run_id}", state.snapshot_path(m.target, run_id)
+        change_rows(pending, m).write.parquet(changes)
+        fold_changes(target, spark.read.parquet(changes), m.spec).write.parquet(out)
+        merged = spark.read.parquet(changes).groupBy(F.col("_order.file").alias("source_file")).agg(F.count("*").alias("rows_merged"))
+        inserted = (spark.read.parquet(out).where("_inserted_by IS NOT NULL").groupBy(F.col("_inserted_by").alias("source_file"))
+                    .agg(F.count("*").alias("rows_inserted")))
+        counts = merged.join(inserted, "source_file", "left").fillna(0, ["rows_inserted"]).withColumn(
+            "rows_updated", F.col("rows_merged") - F.col("rows_inserted"))
         log("COMPLETED", counts=counts, snapshot=out)
     except Exception as exc:
         log("ERROR", error=f"{type(exc).__name__}: {exc}")
         raise
-    return spark.read.parquet(out)
+    return read_snapshot(spark, out)
 
 
 def batch_audit_log(spark: SparkSession, state: MergeState) -> DataFrame:

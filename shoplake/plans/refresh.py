@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.plans import enrich, gold, merge, silver
-from shoplake.plans.warehouse import DEFAULT_NOW
 from shoplake.sources.layouts import FEED_COLUMNS
 from shoplake.sources.tables import read_table, write_table
 
@@ -59,7 +58,7 @@ def _gold(spark, s_customers, s_orders, s_items, s_products, replies, out_dir, n
     w(gold.rpt_cpo_dashboard(s_items, fct, dim_p, upsell), "rpt_cpo_dashboard")
 
 
-def refresh(spark: SparkSession, data_dir: str, out_dir: str, now: dt.datetime | None = DEFAULT_NOW) -> DataFrame:
+def refresh(spark: SparkSession, data_dir: str, out_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Rebuild silver, gold, enrichment and reports, replay all delta files into silver, rederive gold.
 
     Returns one row per written table with its folder and row count.

@@ -20,14 +20,14 @@ from shoplake.plans import enrich, gold, silver
 from shoplake.sources.layouts import DELTA_TABLES, RAW_TABLES
 from shoplake.sources.tables import read_table
 
-# Clock of the registered reports: reruns give equal results when it is fixed.
-DEFAULT_NOW = dt.datetime(2025, 2, 1, 0, 0, 0)
-
 
 class Warehouse:
-    """All tables of one warehouse build over the input tables in ``data_dir``."""
+    """All tables of one warehouse build over the input tables in ``data_dir``.
+
+    ``now`` stamps the rows; without it, the current time does.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, now: dt.datetime | None = DEFAULT_NOW,
+    def __init__(self, spark: SparkSession, data_dir: str, now: dt.datetime | None = None,
                  months: int = 24):
         self.spark = spark
         self.data_dir = data_dir

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, app: str = "shoplake") -> SparkSession:
@@ -42,3 +42,10 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """The path of a new folder for one run of one job; Spark makes it on the first write."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def stored(table: DataFrame, label: str) -> DataFrame:
+    """The table, written to the shared work folder and read back, so that its readers do not compute it again."""
+    path = new_run_dir(table.sparkSession, label)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -48,7 +48,8 @@ def read_raw_csv(spark: SparkSession, path: str, entity: str, multiline: bool =
     quotes, short rows are padded with NULL and extra fields are dropped.
     Each row records the name of the file that held it in ``source_file``.
     Quoted newlines stop a file from being split across tasks, so pass
-    ``multiline=False`` for large files known to be single-line.
+    ``multiline=False`` for large files known to be single-line. In files
+    whose rows end in CR LF, a CR LF inside a value is read as a line feed.
     """
     df = (
         spark.read.schema(feed_schema(entity))
@@ -85,7 +86,7 @@ def read_delta_csv(spark: SparkSession, folder: str, entity: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_by: list[str] | None = None) -> None:
-    """Replace a table with a query result.
+    """Write a query result to a new folder.
 
     ``partition_by`` lays files out in folders for partition pruning, and
     ``sort_by`` orders rows inside each file so Parquet min/max statistics
@@ -97,7 +98,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         out = out.hint("rebalance", *[F.col(c) for c in partition_by])
     if sort_by or partition_by:
         out = out.sortWithinPartitions(*((partition_by or []) + (sort_by or [])))
-    writer = out.write.mode("overwrite")
+    writer = out.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

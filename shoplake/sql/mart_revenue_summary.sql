@@ -17,5 +17,5 @@ SELECT summary_date, country, CAST(order_count AS BIGINT) AS order_count,
   CASE WHEN priced > 0 THEN CAST(sign(cents) * ((2 * abs(cents) + priced) // (2 * priced)) AS DECIMAL(38,2)) / 100 END
     AS avg_order_value,
   CAST(new_customers AS BIGINT) AS new_customers, CAST(repeat_customers AS BIGINT) AS repeat_customers,
-  TIMESTAMP '2025-02-01 00:00:00' AS updated_at
+  now() AT TIME ZONE 'UTC' AS updated_at
 FROM agg

@@ -12,7 +12,7 @@ def test_refresh_writes_the_revenue_mart_by_month(spark, data_root):
     written = {r.table_name: r for r in jobs.full_refresh(spark, data).collect()}
     mart = spark.read.parquet(written["mart_revenue_summary"].path)
     assert any("summary_date=" in f for f in mart.inputFiles())
-    wanted = jobs.mart_revenue_summary(spark, data)
+    wanted = jobs.mart_revenue_summary(spark, data).drop("updated_at")  # the run time
     assert sorted(map(str, mart.select(wanted.columns).collect())) == sorted(map(str, wanted.collect()))
     for name, key in (("stg_customers_replayed", "customer_id"), ("stg_orders_replayed", "order_id"), ("stg_products_replayed", "product_id")):
         table = spark.read.parquet(written[name].path)

@@ -41,7 +41,9 @@ def run_fold(spark, target: dict, files: list[list[tuple]]):
             rows.append((k, p, w, c, dt.datetime(2025, 1, 1) + dt.timedelta(hours=i), f"f{i:02d}"))
     chg = spark.createDataFrame(rows, "k string, p string, w string, c string, landed_at timestamp, file string")
     chg = chg.select("k", "p", "w", "c", F.struct("landed_at", "file").alias("_order"))
-    result, per_row = fold_changes(tdf, chg, spec())
+    result = fold_changes(tdf, chg, spec())
+    per_row = chg.join(result.select("k", "_inserted_by"), "k").select(
+        "_order", "k", F.coalesce(F.col("_order.file") == F.col("_inserted_by"), F.lit(False)).alias("_inserted"))
     return ({r.k: {"p": r.p, "w": r.w, "c": r.c, "n": r.n} for r in result.collect()},
             sorted((r["_order"]["file"], r.k, r._inserted) for r in per_row.collect()))
 
