@@ -88,11 +88,12 @@ def prompt_shards(prompts: DataFrame, shards: int = 4) -> DataFrame:
     return prompts.select("product_id", shard_of("product_id", shards).alias("shard"))
 
 
-def reply_fields(replies: DataFrame) -> DataFrame:
+def reply_fields(replies: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Both fields of every reply, with per-field fallbacks, a parsed flag and a fallback flag.
 
     Customer fields fall back when missing, not a string or empty; product
     fields fall back when missing or not a string, and keep empty strings.
+    ``carried`` columns are passed on.
     """
     obj = reply_object(F.col("raw_text"))
     is_customer = F.col("subject_type") == "customer"
@@ -105,13 +106,14 @@ def reply_fields(replies: DataFrame) -> DataFrame:
     fb1 = F.when(is_customer, F.lit(CUSTOMER_FALLBACKS[0])).otherwise(F.lit(PRODUCT_FALLBACKS[0]))
     fb2 = F.when(is_customer, F.lit(CUSTOMER_FALLBACKS[1])).otherwise(F.lit(PRODUCT_FALLBACKS[1]))
     parsed = replies.select("reply_id", "subject_type", "subject_id", obj.isNotNull().alias("parsed"),
-                            raw1.alias("_f1"), raw2.alias("_f2"), fb1.alias("_fb1"), fb2.alias("_fb2"))
+                            raw1.alias("_f1"), raw2.alias("_f2"), fb1.alias("_fb1"), fb2.alias("_fb2"), *carried)
     return parsed.select(
         "reply_id", "subject_type", "subject_id",
         F.coalesce("_f1", "_fb1").alias("field_1"),
         F.coalesce("_f2", "_fb2").alias("field_2"),
         "parsed",
         (F.col("_f1").isNull() | F.col("_f2").isNull()).alias("used_fallback"),
+        *carried,
     )
 
 
@@ -129,13 +131,9 @@ def customer_ai_raw(analyst: DataFrame, replies: DataFrame) -> DataFrame:
     """Persona and strategy for every customer reply of an eligible customer; failures keep fallbacks."""
     eligible = customer_prompts(analyst).select(F.col("customer_id").alias("subject_id"))
     mine = replies.where(F.col("subject_type") == "customer").join(eligible, "subject_id", "left_semi")
-    fields = reply_fields(mine)
     status = F.coalesce(F.col("status"), F.lit(""))
     ok = status == ""
-    joined = mine.select("reply_id", "subject_id", "status", "generated_at").join(
-        fields.select("reply_id", "field_1", "field_2"), "reply_id"
-    )
-    return joined.select(
+    return reply_fields(mine, ("status", "generated_at")).select(
         F.col("subject_id").alias("customer_id"),
         "reply_id",
         F.when(ok, F.col("field_1")).otherwise(F.lit(CUSTOMER_FALLBACKS[0])).alias("persona"),
