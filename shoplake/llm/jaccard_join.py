@@ -100,9 +100,10 @@ def linked_in_block(ids: np.ndarray, texts: list[str], size: int, percent: int)
     sets = [s for part in range(0, len(order), 32) for s in shingle_sets([texts[i] for i in order[part:part + 32]], size)]
     sizes, overlap = np.array([len(s) for s in sets]), overlap_matrix(sets)
     linked = (overlap * (100 + percent) >= percent * (sizes[:, None] + sizes)) | np.eye(len(sets), dtype=bool)
-    label = np.arange(len(sets))
-    while (least := np.where(linked, label, len(sets)).min(axis=1)[label]).tolist() != label.tolist():
-        label = np.minimum(label, least)
+    label, before = np.arange(len(sets)), None
+    while not np.array_equal(label, before):
+        before, least = label, np.where(linked, label, len(sets)).min(axis=1)
+        label = np.minimum(least, least[label])
     moved = label != np.arange(len(sets))
     return ids[order][moved], ids[order][label[moved]]
 

@@ -84,6 +84,14 @@ def test_block_links_reach_the_smallest_id():
     assert sorted(zip(a.tolist(), b.tolist())) == [(5, 4), (9, 4)]
 
 
+def test_block_links_follow_chains():
+    """Of four texts only 1 and 2, 2 and 3, and 0 and 3 are near copies."""
+    words = [f"w{i}" for i in range(130)]
+    texts = [" ".join(words[start:start + 100]) for start in (0, 30, 20, 10)]
+    a, b = linked_in_block(np.arange(4), texts, 1, 80)
+    assert sorted(zip(a.tolist(), b.tolist())) == [(1, 0), (2, 0), (3, 0)]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(20, 60)] + [(3, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
