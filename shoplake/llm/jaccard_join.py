@@ -82,14 +82,14 @@ def overlap_matrix(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
     _, shingle, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = counts[shingle] > 1
     owners, shingle = owners[shared], np.unique(shingle[shared], return_inverse=True)[1]
-    order, total = np.argsort(shingle, kind="stable"), np.diag([float(len(s)) for s in sets]).astype(np.float32)
+    order, total = np.argsort(shingle, kind="stable"), np.diag([len(s) for s in sets])
     owners, shingle = owners[order], shingle[order]
     product = np.zeros_like(total)
     for start in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, columns):
         low, high = np.searchsorted(shingle, [start, start + columns])
         holds = np.zeros((len(sets), columns), np.float32)
         holds[owners[low:high], shingle[low:high] - start] = 1
-        product += holds @ holds.T
+        product += (holds @ holds.T).astype(np.int64)
     np.fill_diagonal(product, 0)
     return product + total
 

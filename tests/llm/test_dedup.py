@@ -92,6 +92,15 @@ def test_block_links_follow_chains():
     assert sorted(zip(a.tolist(), b.tolist())) == [(1, 0), (2, 0), (3, 0)]
 
 
+@pytest.mark.parametrize("missing, links", [(0, [(1, 0)]), (1, [])])
+def test_block_threshold_is_exact_for_long_texts(missing, links):
+    """The texts share 17 of 20 words of their union, or one word less than that."""
+    common, own = 17 * 5337 - missing, 3 * 5337 + missing
+    words = [f"w{i}" for i in range(common + own)]
+    a, b = linked_in_block(np.arange(2), [" ".join(words), " ".join(words[:common])], 1, 85)
+    assert list(zip(a.tolist(), b.tolist())) == links
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(20, 60)] + [(3, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
