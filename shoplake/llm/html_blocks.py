@@ -9,7 +9,11 @@ from html.parser import HTMLParser
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup "
                    "time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style template noscript svg iframe object canvas".split())
+UNSEEN = frozenset("head title script style template noscript svg iframe object canvas".split())
+#: What can stand in a head. Anything else ends a head that was left open.
+IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
+#: Drawings and formulas, in which a tag can close itself, up to an element that holds HTML again.
+FOREIGN, HTML_AGAIN = frozenset(("svg", "math")), frozenset(("foreignobject", "annotation-xml"))
 #: An opening tag of a key closes an open element of its values, up to the nearest list, table or container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDS = frozenset("ul ol dl table select body".split())
@@ -52,7 +56,13 @@ class _Reader(HTMLParser):
             self.links -= element[0] == "a"
         del self.open[depth:]
 
+    def end_open_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.pop_to(len(self.open) - 1)
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self.end_open_head()
         if tag not in INLINE:
             self.end_block()
             if tag == "body":  # ends a head that was left open
@@ -72,7 +82,10 @@ class _Reader(HTMLParser):
             self.links += tag == "a"
 
     def handle_startendtag(self, tag, attrs):
+        around = next((e[0] for e in reversed(self.open) if e[0] in FOREIGN | HTML_AGAIN), None)
         self.handle_starttag(tag, attrs)
+        if tag in FOREIGN or around in FOREIGN:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
         for depth in range(len(self.open) - 1, -1, -1):
@@ -83,6 +96,8 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.unseen and data.strip():
+            self.end_open_head()
         if not self.unseen:
             self.parts.append(data)
             self.linked += len(data) if self.links else 0
