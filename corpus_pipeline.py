@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from shoplake.llm import backtracking_bpe, compression_quality, decontamination, jaccard_join, line_dedup
 from shoplake.llm.queries import tokenizer_file, train_document_quality
+from shoplake.operators.hot_keys import join_hot_keys
+from shoplake.operators.ranking import with_global_rank
 from shoplake.session import new_run_dir
 from shoplake.sources.tables import read_table
 
@@ -28,10 +30,29 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return kept.select(F.when(F.col("n_dropped") > 0, changed).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
+def _number_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """One row for each id and text, with a ``row number`` in the order of the ids; rows without id come last."""
+    key, folder = F.struct("doc_id", F.sha2("text", 256).alias("digest")), new_run_dir(spark, "numbered-documents")
+    order = [F.col("row key.doc_id").asc_nulls_last(), F.col("row key.digest").asc()]
+    docs.select(key.alias("row key")).distinct().write.parquet(f"{folder}/keys")
+    numbers = with_global_rank(spark.read.parquet(f"{folder}/keys"), order, "row number")
+    numbered = join_hot_keys(docs.withColumn("row key", key), numbers, ["row key"]).drop("row key")
+    numbered.dropDuplicates(["row number"]).write.parquet(f"{folder}/documents")
+    return spark.read.parquet(f"{folder}/documents")
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    copies = jaccard_join.similar_documents(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near copies.
+
+    Of rows with the same id and text one stays. Rows with the same id and
+    different texts are documents of their own, as are rows without id; each
+    stays or goes by its own text.
+    """
+    columns, key = docs.columns, "doc_id"
+    if not docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        docs, key = _number_documents(spark, docs), "row number"
+    copies = jaccard_join.similar_documents(docs, doc_id=key).where("doc_id != component_id").select(F.col("doc_id").alias(key))
+    return docs.join(copies.hint("shuffle_hash"), key, "left_anti").select(columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
