@@ -61,9 +61,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document and their number."""
-    coded = backtracking_bpe.encode_texts(docs, tokenizer_file("word_bpe_49k.json"), ["doc_id", "source", "lang"])
-    return coded.withColumn("n_tokens", F.size("ids"))
+    """Token ids of each document, their number, and a digest of the text they decode to."""
+    coded = backtracking_bpe.encode_texts(docs, tokenizer_file("word_bpe_49k.json"), ["doc_id", "source", "lang"], decode=True)
+    return coded.withColumn("n_tokens", F.size("ids")).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [

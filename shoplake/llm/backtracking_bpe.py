@@ -152,16 +152,21 @@ def _spec(tokenizer_path: str) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
-    """The ``keep`` columns and ``ids`` (array of int) of every row's whole text; NULL and empty texts have no ids."""
+def encode_texts(docs: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_id",), text: str = "text", decode: bool = False) -> DataFrame:
+    """The ``keep`` columns and ``ids`` (array of int) of every row's whole text; NULL and empty texts have no ids.
+
+    With ``decode``, ``decoded`` holds the text of the ids. It comes from the
+    same Python worker, where ``decode_ids`` holds a second vocabulary in memory.
+    """
     spec = _spec(tokenizer_path)
 
     def encode(texts: list[str], _: pa.RecordBatch) -> list:
         coded = [vocabulary(spec).encode(t) for t in texts]
-        return [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(c) // 4 for c in coded)]), pa.int32()),
-                                         pa.array(np.frombuffer(b"".join(coded), np.int32)))]
+        ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(c) // 4 for c in coded)]), pa.int32()),
+                                       pa.array(np.frombuffer(b"".join(coded), np.int32)))
+        return [ids, [vocabulary(spec).decode(np.frombuffer(c, np.int32)) if c else "" for c in coded]] if decode else [ids]
 
-    return map_texts(docs, keep, text, encode, [pa.field("ids", pa.list_(pa.int32()))])
+    return map_texts(docs, keep, text, encode, [pa.field("ids", pa.list_(pa.int32())), pa.field("decoded", pa.string())][:1 + decode])
 
 
 def decode_ids(coded: DataFrame, tokenizer_path: str, ids: str = "ids") -> DataFrame:

@@ -1,5 +1,10 @@
 """Stages of the corpus pipeline over made-up documents."""
 
+import hashlib
+
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from tests.llm.conftest import prose
 
@@ -10,3 +15,12 @@ def test_near_copies_with_repeated_ids(spark):
     assert stage([(text, 1), (f"{text} end", 2), (other, 3)]) == sorted([(text, 1), (other, 3)], key=str)
     rows = [(text, 1), (text, 1), (f"{text} end", 2), (other, 2), (None, 4), (None, 4), (f"new {text}", None), (third, None)]
     assert stage(rows) == sorted([(text, 1), (other, 2), (None, 4), (third, None)], key=str)
+
+
+def test_encoded_documents_carry_a_digest_of_their_decoded_text(spark, docs, texts, tokenizers):
+    library = Tokenizer.from_file(f"{tokenizers}/word_bpe_49k.json")
+    rows = corpus_pipeline.encode(spark, docs.withColumn("lang", F.lit("en")), "").collect()
+    for row in rows:
+        decoded = library.decode(row.ids, skip_special_tokens=False)
+        assert (row.n_tokens, row.decoded_sha256) == (len(row.ids), hashlib.sha256(decoded.encode()).hexdigest())
+    assert len(rows) == len(texts)
