@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.batches import map_texts
+from shoplake.llm.own_ids import with_own_ids
+from shoplake.operators.hot_keys import join_hot_keys
 
 WINDOW = 13
 #: Benchmark words sent to the executors at a time (some 100 MB); a larger benchmark is searched in several passes.
@@ -89,29 +91,42 @@ def _scan(texts: list[str], index: WindowIndex) -> tuple[list, list, list]:
     return [b - a - 1 for a, b in zip(first, [*first[1:], len(numbers)])], hits, [sorted(i) for i in items]
 
 
+def _united(hits: Column) -> Column:
+    """Ranges in order, with those that touch made one."""
+    touches = lambda own, hit: (F.size(own) > 0) & (hit["start"] <= F.element_at(own, -1)["end"])
+    longer = lambda own, hit: F.concat(F.slice(own, 1, F.size(own) - 1), F.array(F.struct(
+        F.element_at(own, -1)["start"].alias("start"), F.greatest(F.element_at(own, -1)["end"], hit["end"]).alias("end"))))
+    return F.aggregate(F.array_sort(hits), F.array().cast("array<struct<start:int,end:int>>"),
+                       lambda own, hit: F.when(touches(own, hit), longer(own, hit)).otherwise(F.concat(own, F.array(hit))))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, words_at_once: int = WORDS_AT_ONCE,
                        doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """``doc_id``, ``n_words``, ``n_hit``, ``hits`` (ranges of word positions) and ``items`` (ids as strings) of each document.
 
     A word is hit if it lies in any occurrence of a benchmark window. NULL and
     empty texts have no words, and items without words match nothing. A NULL
-    item id counts as an empty one. Rows that repeat an id and a text are all
-    returned, unless the benchmark needs several passes, which merge them.
+    item id counts as an empty one. Every row is returned, also those that
+    repeat an id or have none.
     """
     items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"), F.coalesce(F.col(item_text), F.lit("")).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = 1 + size // (5 * words_at_once)
     span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
     fields = [pa.field("n_words", pa.int64()), pa.field("hits", pa.list_(span)), pa.field("items", pa.list_(pa.string()))]
-    found = []
+    found, own_id = [], doc_id
+    if passes > 1:
+        docs, own_id = with_own_ids(docs, doc_id, text)
     for turn in range(passes):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == turn)
         index = docs.sparkSession.sparkContext.broadcast(WindowIndex([tuple(r) for r in part.collect()], window))
-        found.append(map_texts(docs, [doc_id], text, lambda texts, _, index=index: _scan(texts, index.value), fields))
+        found.append(map_texts(docs, [own_id], text, lambda texts, _, index=index: _scan(texts, index.value), fields))
     result = found[0]
     if passes > 1:
-        result = (reduce(DataFrame.unionAll, found).groupBy(doc_id, "n_words")
-                  .agg(F.flatten(F.collect_list("hits")).alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
+        merged = (reduce(DataFrame.unionAll, found).groupBy(own_id)
+                  .agg(F.max("n_words").alias("n_words"), _united(F.flatten(F.collect_list("hits"))).alias("hits"),
+                       F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
+        result = join_hot_keys(docs.select(F.col(doc_id).alias("id of row"), own_id), merged, [own_id]).drop(own_id).withColumnRenamed("id of row", doc_id)
     positions = F.flatten(F.transform("hits", lambda h: F.sequence(h["start"], h["end"] - 1)))
     return result.select(F.col(doc_id).alias("doc_id"), "n_words", F.size(F.array_distinct(positions)).cast("long").alias("n_hit"), "hits", "items")
 
@@ -128,17 +143,21 @@ def cut_spans(text: str, hits: list[dict]) -> str:
     return "".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
 
 
-def remove_contamination(docs: DataFrame, benchmark: DataFrame, spans_only: bool = False, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_contamination(docs: DataFrame, benchmark: DataFrame, spans_only: bool = False, words_at_once: int = WORDS_AT_ONCE,
+                         doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents, with their columns, that are left without contaminated ones; or all, with only the hit spans cut out.
 
     Documents whose hits stay below the share of ``is_contaminated`` are kept
-    whole in the first case. Rows without id are never changed.
+    whole in the first case. Each row is judged by its own text, whether its
+    id is repeated, missing or neither.
     """
-    found = find_contamination(docs, benchmark, doc_id=doc_id, text=text).withColumnRenamed("doc_id", doc_id)
+    columns, (docs, own_id) = docs.columns, with_own_ids(docs, doc_id, text)
+    found = find_contamination(docs, benchmark, words_at_once=words_at_once, doc_id=own_id, text=text)
     if not spans_only:
-        return docs.join(found.where(is_contaminated()).select(doc_id).hint("shuffle_hash"), doc_id, "left_anti").select(docs.columns)
-    hit = found.where("n_hit > 0").select(doc_id, "hits").dropDuplicates([doc_id])
-    rows = docs.select(F.struct("*").alias("row"), doc_id).join(hit.hint("shuffle_hash"), doc_id, "left").select("row", "hits")
+        dirty = found.where(is_contaminated()).select(F.col("doc_id").alias(own_id))
+        return docs.join(dirty.hint("shuffle_hash"), own_id, "left_anti").select(columns)
+    hit = found.where("n_hit > 0").select(F.col("doc_id").alias(own_id), "hits").dropDuplicates([own_id])
+    rows = docs.select(F.struct(*columns).alias("row"), own_id).join(hit.hint("shuffle_hash"), own_id, "left").select("row", "hits")
     cut = map_texts(rows, ["row", "hits"], f"row.{text}", lambda texts, part: [[cut_spans(t, h or []) for t, h in zip(texts, part.column(1).to_pylist())]],
                     [pa.field("cut", pa.string())])
     return cut.select(F.when(F.col("hits").isNull(), F.col("row")).otherwise(F.col("row").withField(text, F.col("cut"))).alias("row")).select("row.*")

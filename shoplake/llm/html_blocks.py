@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -20,16 +22,22 @@ HOLDS = frozenset("ul ol dl table select body".split())
 CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])|[^A-Za-z]+")
 
 
+@dataclass(frozen=True, eq=False, slots=True)
+class Element:
+    """An open element: its tag and the words of its class, id and role, those that nothing ``around`` it has, and what encloses it."""
+
+    words: tuple[str, ...]
+    new: tuple[str, ...]
+    around: Element | None
+
+
 @dataclass(frozen=True)
 class Block:
-    """A leaf block: its text, the share of it in links, and its enclosing elements from the outermost in.
-
-    An element is its tag followed by the words of its class, id and role.
-    """
+    """A leaf block: its text, the share of it in links, and the innermost element that encloses it."""
 
     text: str
     linked: float
-    path: tuple[tuple[str, ...], ...]
+    inside: Element | None
 
 
 def _names(attributes: list[tuple[str, str | None]]) -> tuple[str, ...]:
@@ -40,21 +48,43 @@ def _names(attributes: list[tuple[str, str | None]]) -> tuple[str, ...]:
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, ...]] = []
+        self.open: list[tuple[str, Element | None]] = []
+        self.depths: dict[str, list[int]] = defaultdict(list)  # where elements of a tag are open
+        self.held: Counter[str] = Counter()  # the words of all open elements
         self.unseen = self.links = self.linked = 0
         self.parts: list[str] = []
         self.blocks: list[Block] = []
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append(Block(text, min(1.0, self.linked / len(text)), tuple(e for e in self.open if e[0] not in INLINE or len(e) > 1)))
+            self.blocks.append(Block(text, min(1.0, self.linked / len(text)), self.innermost()))
         self.parts, self.linked = [], 0
 
+    def innermost(self) -> Element | None:
+        return self.open[-1][1] if self.open else None
+
+    def nearest(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element of these tags, or -1."""
+        return max((self.depths[t][-1] for t in tags if self.depths[t]), default=-1)
+
+    def push(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        words, element = (tag, *_names(attributes)), self.innermost()
+        if tag not in INLINE or len(words) > 1:  # plain inline elements say nothing about a block
+            element = Element(words, tuple(w for w in words if not self.held[w]), element)
+            self.held.update(words)
+        self.depths[tag].append(len(self.open))
+        self.open.append((tag, element))
+        self.unseen += tag in UNSEEN
+        self.links += tag == "a"
+
     def pop_to(self, depth: int) -> None:
-        for element in self.open[depth:]:
-            self.unseen -= element[0] in UNSEEN
-            self.links -= element[0] == "a"
-        del self.open[depth:]
+        while len(self.open) > depth:
+            tag, element = self.open.pop()
+            self.depths[tag].pop()
+            if element is not self.innermost():
+                self.held.subtract(element.words)
+            self.unseen -= tag in UNSEEN
+            self.links -= tag == "a"
 
     def end_open_head(self) -> None:
         if self.open and self.open[-1][0] == "head":
@@ -67,33 +97,26 @@ class _Reader(HTMLParser):
             self.end_block()
             if tag == "body":  # ends a head that was left open
                 self.pop_to(0)
-            closes = CLOSES.get(tag, {"p"})
-            for depth in range(len(self.open) - 1, -1, -1):
-                if self.open[depth][0] in closes:
-                    self.pop_to(depth)
-                    break
-                if self.open[depth][0] in HOLDS:
-                    break
+            depth = self.nearest(CLOSES.get(tag, {"p"}))
+            if depth > self.nearest(HOLDS):
+                self.pop_to(depth)
         elif tag == "br":
             self.parts.append(" ")
         if tag not in VOID:
-            self.open.append((tag, *_names(attrs)))
-            self.unseen += tag in UNSEEN
-            self.links += tag == "a"
+            self.push(tag, attrs)
 
     def handle_startendtag(self, tag, attrs):
-        around = next((e[0] for e in reversed(self.open) if e[0] in FOREIGN | HTML_AGAIN), None)
+        foreign = self.nearest(FOREIGN) > self.nearest(HTML_AGAIN)
         self.handle_starttag(tag, attrs)
-        if tag in FOREIGN or around in FOREIGN:
+        if tag in FOREIGN or foreign:
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
-                if any(e[0] not in INLINE for e in self.open[depth:]):
-                    self.end_block()
-                self.pop_to(depth)
-                break
+        depth = self.nearest((tag,))
+        if depth >= 0:
+            if any(e[0] not in INLINE for e in self.open[depth:]):
+                self.end_block()
+            self.pop_to(depth)
 
     def handle_data(self, data):
         if self.unseen and data.strip():

@@ -9,7 +9,6 @@ texts of the pages at hand are set.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,20 +18,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.batches import map_texts
-from shoplake.llm.html_blocks import Block, leaf_blocks
+from shoplake.llm.html_blocks import Block, Element, leaf_blocks
 from shoplake.llm.page_layouts import LayoutMaker
 
 
-@functools.lru_cache(maxsize=1 << 14)
-def path_features(path: tuple[tuple[str, ...], ...]) -> tuple[str, ...]:
-    """The words of all enclosing elements, and those of the innermost again."""
-    return tuple({w for element in path for w in element} | {"in " + w for w in (path[-1] if path else ())})
+def own_features(block: Block) -> list[str]:
+    """What a block's text and the words of its innermost element say."""
+    words = block.text.count(" ") + 1
+    return [*("in " + w for w in (block.inside.words if block.inside else ())), f"words {min(words.bit_length(), 6)}", f"links {round(3 * block.linked)}",
+            f"end {block.text[-1] if block.text[-1] in '.!?:,' else ''}", "©" if "©" in block.text else "no ©"]
 
 
 def block_features(block: Block) -> list[str]:
-    words = block.text.count(" ") + 1
-    return [*path_features(block.path), f"words {min(words.bit_length(), 6)}", f"links {round(3 * block.linked)}",
-            f"end {block.text[-1] if block.text[-1] in '.!?:,' else ''}", "©" if "©" in block.text else "no ©"]
+    """A block's own features and the words of all enclosing elements."""
+    found, element = own_features(block), block.inside
+    while element:
+        found += element.new
+        element = element.around
+    return found
 
 
 @dataclass(frozen=True)
@@ -42,17 +45,24 @@ class BlockField:
     weights: dict[str, float]
     moves: tuple[tuple[float, float], tuple[float, float]]
 
-    def emission(self, block: Block) -> float:
-        """How much better label 1 fits the block by itself."""
-        return sum(self.weights.get(f, 0.0) for f in block_features(block))
+    def enclosing(self, element: Element | None, known: dict[Element | None, float]) -> float:
+        """The weight of all words around a block; ``known`` keeps that of each element for the blocks to come."""
+        way = []
+        while element not in known:
+            way.append(element)
+            element = element.around
+        for inner in reversed(way):
+            known[inner] = known[inner.around] + sum(self.weights.get(w, 0.0) for w in inner.new)
+        return known[way[0] if way else element]
 
     def decode(self, blocks: Sequence[Block]) -> list[int]:
         """The labels of the most probable path (Viterbi); on a tie, label 0."""
-        best, back = (0.0, 0.0), []
+        best, back, known = (0.0, 0.0), [], {None: 0.0}
         for block in blocks:
+            fit = self.enclosing(block.inside, known) + sum(self.weights.get(f, 0.0) for f in own_features(block))
             ways = [[best[a] + self.moves[a][b] for a in (0, 1)] for b in (0, 1)]
             back.append([int(w[1] > w[0]) for w in ways])
-            best = max(ways[0]), max(ways[1]) + self.emission(block)
+            best = max(ways[0]), max(ways[1]) + fit
         labels = [int(best[1] > best[0])]
         for choice in back[:0:-1]:
             labels.append(choice[labels[-1]])

@@ -10,7 +10,9 @@ texts compared.
 
 Where many documents share a prefix shingle, as copies with small changes do,
 their pairs are never written out: the documents are compared in blocks, and
-each block returns one link for each document at most.
+each block returns one link for each document at most. Copies share most of
+their shingles, so those whose documents all meet at a more common shingle are
+left out, and a text is sent once for each block rather than for each shingle.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ BUCKET_BITS = 18
 #: From this many documents with one prefix shingle on, they are compared in blocks.
 FEW = 48
 BLOCK = 256
+#: Shingles of all documents in a block, on average; a few of that many bytes are its texts.
+BLOCK_SHINGLES = 1 << 21
 
 
 def _buckets(shingles: np.ndarray) -> np.ndarray:
@@ -122,6 +126,18 @@ def _verified(pairs: DataFrame, size: int, percent: int) -> DataFrame:
     return pairs.select("a", "b", "a_text", "b_text").mapInArrow(verify, pairs.select("a", "b").schema)
 
 
+def main_keys(held: DataFrame) -> DataFrame:
+    """The rows of ``held`` (``group_id``, ``shingle``, ``inner``, ``documents``) without keys that others cover.
+
+    A key is covered if the most common key of all its groups is one and the
+    same other key, since all of its groups meet there too.
+    """
+    most = held.groupBy("group_id").agg(F.max(F.struct("documents", (~F.col("inner")).alias("outer"), "shingle")).alias("most"))
+    met = join_hot_keys(held, most, ["group_id"]).groupBy("shingle", "inner").agg(F.min("most").alias("least"), F.max("most").alias("most"))
+    is_most = (F.col("most.shingle") == F.col("shingle")) & (F.col("most.outer") != F.col("inner"))
+    return join_hot_keys(held, met.where((F.col("least") != F.col("most")) | is_most).select("shingle", "inner"), ["shingle", "inner"])
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles``, ``class_id`` and ``component_id`` of every document.
 
@@ -147,15 +163,16 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, doc_id:
     # Classes with equal prefixes and sizes form a group, named after its smallest class.
     groups = leaders.groupBy("prefix_key", "n_shingles").agg(F.min("class_id").alias("group_id"), F.count("*").alias("members"))
     members = stored(join_hot_keys(leaders.select("class_id", "prefix_key", "n_shingles"), groups, ["prefix_key", "n_shingles"])
-                     .select("class_id", "group_id", "members"), "members")
-    index = stored(leaders.join(members.where("class_id = group_id"), "class_id")
+                     .select("class_id", "group_id", "members", "n_shingles"), "members")
+    index = stored(leaders.join(members.where("class_id = group_id").drop("n_shingles"), "class_id")
                    .select("group_id", "members", "n_shingles", F.posexplode("prefix").alias("place", "shingle")), "index")
 
     # A group is also a candidate with itself, under a key of its own.
-    own = members.where("members > 1 AND class_id = group_id").select("group_id", "members", F.lit(0).cast("long").alias("n_shingles"), F.lit(-1).alias("place"), F.col("group_id").alias("shingle"))
-    held = index.groupBy("shingle").agg(F.sum("members").alias("documents"), F.count("*").alias("n")).where("n > 1")
+    own = members.where("members > 1 AND class_id = group_id").select("group_id", "members", "n_shingles", F.lit(-1).alias("place"), F.col("group_id").alias("shingle"))
+    total = F.col("members") * F.col("n_shingles")
+    held = index.groupBy("shingle").agg(F.sum("members").alias("documents"), F.sum(total).alias("total"), F.count("*").alias("n")).where("n > 1")
     shared = stored(join_hot_keys(index, held, ["shingle"]).drop("n")
-                    .unionByName(own.withColumn("documents", F.col("members"))), "shared")
+                    .unionByName(own.withColumns({"documents": F.col("members"), "total": total})), "shared")
 
     few = shared.where(F.col("documents") < FEW)
     x, y = few.alias("x"), few.alias("y")
@@ -171,7 +188,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, doc_id:
              .join(inside.select(F.col("group_id").alias("y"), F.col("class_id").alias("b")), "y")
              .where("x != y OR a < b").select("a", "b"))
 
-    many = shared.where(F.col("documents") >= FEW).select("group_id", "shingle", (F.col("place") < 0).alias("inner"), F.ceil(F.col("documents") / BLOCK).cast("int").alias("blocks"))
+    blocks = F.ceil(F.greatest(F.col("documents") / BLOCK, F.col("total") / BLOCK_SHINGLES)).cast("int")
+    many = main_keys(shared.where(F.col("documents") >= FEW).select("group_id", "shingle", (F.col("place") < 0).alias("inner"), "documents", blocks.alias("blocks")))
     own_block = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
     met = (many.join(inside, "group_id").withColumn("own", own_block)
            .select("class_id", "shingle", "inner", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))

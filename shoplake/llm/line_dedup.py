@@ -7,6 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.own_ids import with_own_ids
 from shoplake.operators.hot_keys import join_hot_keys
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -23,7 +24,8 @@ def lines_to_drop(docs: DataFrame, least_documents: int = 2, least_length: int =
 
     A line is repeated if its key has ``least_length`` characters or more and
     occurs in ``least_documents`` documents or more. The document with the
-    smallest id keeps all its copies. Keys are compared by 128-bit hashes.
+    smallest id keeps all its copies. Keys are compared by 128-bit hashes. Ids
+    must tell the documents apart.
     """
     lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.coalesce(text, F.lit("")), "\n")).alias("place", "line"))
     keyed = (lines.select("doc_id", "place", line_key(F.col("line")).alias("key")).where(F.char_length("key") >= least_length)
@@ -41,11 +43,13 @@ def drop_repeated_lines(docs: DataFrame, least_documents: int = 2, least_length:
     """Every row as (``row``, ``kept_text``, ``n_lines``, ``n_dropped``); ``row`` holds all its columns as they were.
 
     Kept lines stay in order, joined by line feeds. A NULL or empty text has
-    one empty line. Ids should be unique: rows that repeat an id lose the
-    lines that any of them would lose. A row without id loses none.
+    one empty line. Rows with equal id and text are one document, of which each
+    row keeps the same lines. Rows with equal ids and different texts are
+    documents of their own, as are rows without id, which come after all others.
     """
-    drops = lines_to_drop(docs, least_documents, least_length, doc_id, text)
-    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("doc_id"))
+    columns, (docs, own_id) = docs.columns, with_own_ids(docs, doc_id, text)
+    drops = lines_to_drop(docs, least_documents, least_length, own_id, text)
+    rows = docs.select(F.struct(*columns).alias("row"), F.col(own_id).alias("doc_id"))
     joined = (rows.join(drops.hint("shuffle_hash"), "doc_id", "left")
               .select("row", F.split(F.coalesce(F.col("row")[text], F.lit("")), "\n").alias("lines"),
                       F.coalesce("places", F.array().cast("array<int>")).alias("places")))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import (backtracking_bpe, compression_quality, decontamination, exact_dedup, html_extraction, jaccard_join, line_dedup,
+from shoplake.llm import (backtracking_bpe, bit_sliced_simhash, compression_quality, decontamination, exact_dedup, html_extraction, jaccard_join, line_dedup,
                           secret_ledger, token_counts, uniform_shards)
 from shoplake.session import new_run_dir
 from shoplake.sources.tables import read_table
@@ -91,6 +91,11 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     return kept.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the smallest id that it reaches through close ones."""
+    return bit_sliced_simhash.similar_by_fingerprint(read_table(spark, data_dir, "documents"))
+
+
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page and its length."""
     pages = read_table(spark, data_dir, "pages")

@@ -1,6 +1,7 @@
 """Duplicate operators against brute force over made-up documents."""
 
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from shoplake.operators.components import connected_components
 from shoplake.llm.exact_dedup import duplicate_groups
-from shoplake.llm.jaccard_join import linked_in_block, similar_documents
+from shoplake.llm.jaccard_join import linked_in_block, main_keys, similar_documents
 from shoplake.llm.line_dedup import drop_repeated_lines
 from tests.llm.conftest import prose
 
@@ -74,6 +75,31 @@ def test_large_group_of_near_copies(spark):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == brute_components(copies, 3, 90)
 
 
+def test_main_keys_bring_together_all_that_any_key_does(spark):
+    rng = random.Random(3)
+    holders = {shingle: rng.sample(range(40), rng.choice([2, 5, 30, 39, 40])) for shingle in range(25)}
+    holders |= {shingle: list(range(100, 160)) for shingle in range(100, 400)} | {400: list(range(100, 140))}
+    rows = [(group, shingle, False, len(groups)) for shingle, groups in holders.items() for group in groups] + [(g, g, True, 3) for g in (7, 120, 500)]
+    kept = main_keys(spark.createDataFrame(rows, "group_id long, shingle long, inner boolean, documents long")).select("group_id", "shingle", "inner", "documents").collect()
+    assert len(set(kept)) == len(kept) and set(map(tuple, kept)) <= set(rows)
+    meets = lambda found: {(a, b) for key in {r[1:3] for r in found} for groups in [[r[0] for r in found if r[1:3] == key]] for a in groups for b in groups}
+    assert meets([tuple(r) for r in kept]) == meets(rows)
+    assert len({r.shingle for r in kept if r.shingle >= 100}) == 2
+
+
+@pytest.mark.parametrize("count", [1, 3])
+def test_repeated_lines_with_repeated_ids(spark, count):
+    """Rows that share an id keep the lines that only they hold."""
+    line, other = "a line of many letters", "another line of letters"
+    rows = [(1, f"{line}\nx"), (2, f"only here, only once\n{line}"), (2, f"{line}\nand only here, once"), (2, f"{line}\nand only here, once"),
+            (None, f"{other}\n{line}"), (None, f"{other}\nz"), (None, None)]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(count)).collect()
+    kept = sorted((str(r.row.doc_id), r.kept_text) for r in found)
+    first = [t for i, t in kept if i == "None" and other in t]
+    assert [t for i, t in kept if i != "None"] == [f"{line}\nx", "and only here, once", "and only here, once", "only here, only once"]
+    assert len(found) == len(rows) and len(first) == 1 and ("None", "") in kept
+
+
 def test_no_documents_have_no_components(no_docs):
     assert similar_documents(no_docs).count() == 0
 
