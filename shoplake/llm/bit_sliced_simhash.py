@@ -112,7 +112,7 @@ def linked_fingerprints(prints: DataFrame, radius: int = 4) -> DataFrame:
         moved = least != np.arange(len(values))
         return pa.table({"a": values[moved], "b": values[least[moved]]})
 
-    met = meet_by_key(prints.select("fingerprint", F.explode(keys).alias("key")), "fingerprint")
+    met = meet_by_key(prints.select("fingerprint", F.explode(keys).alias("key")), ["fingerprint"])
     return met.groupBy(*GROUP).applyInArrow(compare, "a long, b long").distinct()
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,24 +15,23 @@ from shoplake.session import stored
 GROUP = ["group", "low", "high"]
 
 
-def meet_by_key(keyed: DataFrame, item: str, size: int = 1024) -> DataFrame:
-    """``item`` by ``GROUP``, such that any two items with a common ``key`` are in one group of about twice ``size`` rows at most.
+def meet_by_key(keyed: DataFrame, items: Sequence[str], size: int = 1024) -> DataFrame:
+    """The ``items`` columns by ``GROUP``, such that any two rows with a common ``key`` are in one group of about twice ``size`` rows at most.
 
-    Keys held once are left out. Items of few rows share a group with those of
-    other keys, so a group can hold an item twice. The items of a key with more
-    than ``size`` rows are dealt into blocks, and each pair of blocks is a group.
+    Keys held once are left out. Rows of rare keys share a group with those of
+    other keys. The rows of a key with more than ``size`` are dealt into blocks,
+    and each pair of blocks is a group from ``low`` to ``high``; ``own`` is the
+    block of the row. Two rows of one block meet in all its groups.
     """
     keyed = stored(keyed, "keyed-items")
-    held = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    met = stored(join_hot_keys(keyed, held, ["key"]).select("key", item, "n"), "items-that-meet")
-    few, many = met.where(F.col("n") <= size), met.where(F.col("n") > size)
-    groups = 1 + 2 * few.count() // size
-    together = few.select(F.pmod(F.xxhash64(F.lit("group"), "key"), F.lit(groups)).alias("group"), F.lit(-1).alias("low"), F.lit(-1).alias("high"), item)
-    blocks = F.ceil(F.col("n") / size).cast("int")
-    own = F.pmod(F.xxhash64(F.lit("block"), item), blocks).cast("int")
-    apart = (many.select("key", item, own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
-             .select(F.col("key").alias("group"), F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"), item))
-    return together.union(apart)
+    held = stored(keyed.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"), "shared-keys")
+    groups = 1 + 2 * (held.where(F.col("holders") <= size).agg(F.sum("holders")).first()[0] or 0) // size
+    few, blocks = F.col("holders") <= size, F.ceil(F.col("holders") / size).cast("int")
+    dealt = join_hot_keys(keyed, held, ["key"]).select(
+        *items, F.when(few, F.pmod(F.xxhash64(F.lit("group"), "key"), F.lit(groups))).otherwise(F.col("key")).alias("group"),
+        F.when(few, F.lit(-1)).otherwise(F.pmod(F.xxhash64(F.lit("block"), *items), blocks).cast("int")).alias("own"),
+        F.explode(F.when(few, F.array(F.lit(-1))).otherwise(F.sequence(F.lit(0), blocks - 1))).alias("with"))
+    return dealt.select(*items, "group", "own", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"))
 
 
 def least_reached(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from shoplake.llm.spelling_variants import near_words, one_edit_apart, spelling_variants
+from shoplake.llm.spelling_variants import close_by_letters, near_words, one_edit_apart, spelling_variants
 
 
 def plain_near(x, y):
@@ -61,10 +61,21 @@ def test_no_texts(no_docs):
 
 
 @pytest.mark.parametrize("rows", [3, 512])
-def test_near_words_in_blocks(rows):
+def test_near_words_are_close_by_letters(rows):
     rng = random.Random(rows)
     words = sorted({"".join(rng.choice("abé") for _ in range(rng.randrange(1, 7))) for _ in range(300)})
     rng.shuffle(words)
-    found = sorted(tuple(sorted((words[a], words[b]))) for a, b in near_words(words, rows))
-    assert found == sorted((x, y) for x in words for y in words if x < y and plain_near(x, y))
+    close = [(words[a], words[b]) for places in close_by_letters(words, rows) for a, b in zip(*(p.tolist() for p in places))]
+    assert all(0 <= len(y) - len(x) <= 1 for x, y in close) and len(set(close)) == len(close)
+    assert sorted(tuple(sorted(p)) for p in close if one_edit_apart(*p)) == sorted((x, y) for x in words for y in words if x < y and plain_near(x, y))
     assert not one_edit_apart("same", "same")
+
+
+def test_words_that_share_most_letters_with_thousands(spark):
+    """More words than a block holds differ in their last quarter only."""
+    rng = random.Random(8)
+    words = {"samewordsameword" * 2 + "".join(rng.choice("abc") for _ in range(rng.choice([8, 8, 9]))) for _ in range(4000)}
+    found = {r.word: r.n_near for r in near_words(spark.createDataFrame([(w, 2) for w in words], "word string, n long")).collect()}
+    changed = lambda w: ({w[:i] + c + w[i + 1:] for i in range(len(w)) for c in "abcdemorsw"} | {w[:i] + c + w[i:] for i in range(len(w) + 1) for c in "abcdemorsw"}
+                         | {w[:i] + w[i + 1:] for i in range(len(w))}) - {w}
+    assert found == {w: n for w in words if (n := len(changed(w) & words))} and len(words) > 2500
