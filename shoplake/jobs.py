@@ -8,11 +8,14 @@ shared work folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from functools import reduce
 
-from shoplake.plans import analyses, checked_refresh as checked, dashboards, enrich, governance, merge, operations, paging, people, purchases, quality
+from pyspark.sql import DataFrame, SparkSession
+
+from shoplake.plans import activity, analyses, checked_refresh as checked, dashboards, enrich, governance, merge, operations, paging, people, purchases, quality, rejects, restatements
 from shoplake.plans.warehouse import Warehouse
-from shoplake.session import new_run_dir
+from shoplake.session import new_run_dir, stored, work_dir
+from shoplake.sources.tables import append_log
 from shoplake.sources.layouts import DELTA_TABLES, RAW_TABLES
 
 
@@ -43,7 +46,10 @@ def extract_reply_fields(spark, data_dir): return _wh(spark, data_dir).reply_fie
 def customer_ai_raw(spark, data_dir): return _wh(spark, data_dir).customer_ai_raw
 def customer_concierge(spark, data_dir): return _wh(spark, data_dir).customer_concierge
 def product_upsell(spark, data_dir): return _wh(spark, data_dir).product_upsell
-def ai_enriched_profiles(spark, data_dir): return _wh(spark, data_dir).ai_enriched_profiles
+def ai_enriched_profiles(spark, data_dir):
+    """Names and money keep their policy tags in the columns' metadata."""
+    wh = _wh(spark, data_dir)
+    return governance.apply_column_policy(wh.ai_enriched_profiles, "ai_enriched_profiles", wh.column_registry, {governance.PARENT_TAG})
 def mart_executive_summary_enriched(spark, data_dir): return _wh(spark, data_dir).mart_executive_summary_enriched
 def enrichment_health(spark, data_dir): return _wh(spark, data_dir).enrichment_health
 def customer_prompts(spark, data_dir): return _wh(spark, data_dir).customer_prompts
@@ -163,6 +169,16 @@ def repurchase_scores(spark, data_dir):
     return past
 
 
+def active_customers(spark, data_dir):
+    """Active customers over the trailing week, month and year, from daily summaries that are stored first."""
+    return activity.active_customers(stored(activity.daily_customers(_wh(spark, data_dir).stg_orders), "daily-customers"))
+
+
+def revenue_restatements(spark, data_dir):
+    wh = _wh(spark, data_dir)
+    return restatements.revenue_restatements(wh.stg_orders, wh.deltas("orders"), wh.now)
+
+
 # Quality and governance --------------------------------------------------------
 
 def raw_key_duplicates(spark, data_dir):
@@ -170,6 +186,14 @@ def raw_key_duplicates(spark, data_dir):
     return quality.raw_key_duplicates({e: wh.raw(e) for e in RAW_TABLES})
 
 
+def rejected_values(spark, data_dir):
+    """Values of all feeds that cleaning drops or blanks; rows without a key are written whole to a quarantine table."""
+    wh = _wh(spark, data_dir)
+    feeds = [(t, e, t in DELTA_TABLES.values(), wh.table(t)) for tables in (RAW_TABLES, DELTA_TABLES) for e, t in tables.items()]
+    reduce(DataFrame.union, [rejects.quarantine(feed, t, e) for t, e, _, feed in feeds]).write.parquet(new_run_dir(spark, "quarantine"))
+    return reduce(DataFrame.union, [rejects.rejected_values(feed, t, e, late) for t, e, late, feed in feeds])
+
+
 def null_violations(spark, data_dir):
     wh = _wh(spark, data_dir)
     return quality.null_violations({"stg_customers": wh.stg_customers, "stg_orders": wh.stg_orders,
@@ -219,8 +243,11 @@ def tag_coverage(spark, data_dir): return governance.tag_coverage(_wh(spark, dat
 
 
 def schema_drift_log(spark, data_dir):
+    """Differences between delivered and registered columns, also appended to the schema change log of the work folder."""
     wh = _wh(spark, data_dir)
-    return governance.schema_drift(spark, {e: wh.deltas(e) for e in DELTA_TABLES}, wh.column_registry, wh.now)
+    drift = stored(governance.schema_drift(spark, {e: wh.deltas(e) for e in DELTA_TABLES}, wh.column_registry, wh.now), "schema-drift")
+    append_log(drift, f"{work_dir(spark)}/schema_change_log", "detected_at")
+    return drift
 
 
 # Operations ----------------------------------------------------------------------
@@ -276,11 +303,19 @@ def rpt_cto_dashboard(spark, data_dir):
     return operations.rpt_cto_dashboard(history, merge.final_audit(spark, state), checks)
 
 
-def ops_health_scorecard(spark, data_dir): return operations.ops_health_scorecard(rpt_cto_dashboard(spark, data_dir))
-def runs_by_status(spark, data_dir): return operations.runs_by_status(rpt_cto_dashboard(spark, data_dir))
-def rows_by_entity(spark, data_dir): return operations.rows_by_entity(rpt_cto_dashboard(spark, data_dir))
-def duration_trend(spark, data_dir): return operations.duration_trend(rpt_cto_dashboard(spark, data_dir))
-def recent_runs(spark, data_dir): return operations.recent_runs(rpt_cto_dashboard(spark, data_dir))
+def pipeline_runs(spark, data_dir, state_dir=None):
+    """The operations report without its checks: job history and the audit log that merges left in ``state_dir``, if any."""
+    history, audit = operations.job_history(_wh(spark, data_dir).warehouse_jobs), spark.createDataFrame([], merge.AUDIT_SCHEMA)
+    if state_dir:
+        audit = merge.final_audit(spark, merge.MergeState(state_dir))
+    return operations.rpt_cto_dashboard(history, audit)
+
+
+def ops_health_scorecard(spark, data_dir): return operations.ops_health_scorecard(pipeline_runs(spark, data_dir))
+def runs_by_status(spark, data_dir): return operations.runs_by_status(pipeline_runs(spark, data_dir))
+def rows_by_entity(spark, data_dir): return operations.rows_by_entity(pipeline_runs(spark, data_dir))
+def duration_trend(spark, data_dir): return operations.duration_trend(pipeline_runs(spark, data_dir))
+def recent_runs(spark, data_dir): return operations.recent_runs(pipeline_runs(spark, data_dir))
 
 
 def refreshed_revenue_summary(spark, data_dir):
@@ -300,17 +335,15 @@ def refreshed_revenue_summary(spark, data_dir):
 def failure_alerts(spark, data_dir):
     """Run the failure-alert stream over the job log to completion and return its windows."""
     from shoplake.sources.tables import table_path
-    from shoplake.streaming.alerts import failure_alert_stream
+    from shoplake.streaming import alerts
 
-    wh = _wh(spark, data_dir)
     root = new_run_dir(spark, "failure-alerts")
     path = table_path(data_dir, "warehouse_jobs")
     schema = spark.read.parquet(path).schema
     for _ in range(2):
-        failure_alert_stream(spark, data_dir, "warehouse_jobs.parquet", schema, f"{root}/result",
-                             f"{root}/checkpoint").awaitTermination()
-    del wh
-    return spark.read.parquet(f"{root}/result")
+        alerts.failure_alert_stream(spark, data_dir, "warehouse_jobs.parquet", schema, f"{root}/result",
+                                    f"{root}/checkpoint").awaitTermination()
+    return alerts.failure_alerts(spark, f"{root}/result")
 
 
 # Whole-warehouse jobs --------------------------------------------------------------

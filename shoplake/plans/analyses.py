@@ -58,9 +58,10 @@ def approx_revenue_concentration(cco: DataFrame, top: float = 0.10, accuracy: in
     ``percentile_approx`` keeps a bounded summary per task, so the cut-off
     costs one aggregation pass; the rank error is about n / accuracy.
     """
-    spend = customer_spend(in_range(cco, start, end)).where(F.col("spend").isNotNull())
     everyone = customer_spend(in_range(cco, start, end))
-    cutoff = spend.select(F.percentile_approx("spend", 1.0 - top, accuracy)).scalar()
+    # Customers without a spend count for the position and rank last.
+    ranked = F.coalesce("spend", F.lit("-1e28").cast(everyone.schema["spend"].dataType))
+    cutoff = everyone.select(F.percentile_approx(ranked, 1.0 - top, accuracy)).scalar()
     agg = everyone.agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("spend") >= cutoff).alias("top_customers"),

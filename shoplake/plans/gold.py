@@ -40,21 +40,26 @@ def churn_label(days: Column) -> Column:
     return out.otherwise(F.lit(CHURN_DEFAULT))
 
 
-def dim_customers(customers: DataFrame, orders: DataFrame, now=None) -> DataFrame:
-    """Customer dimension: order metrics, value segment and churn risk.
-
-    Orders are aggregated per customer before the join. Days since the last
-    purchase count up to the newest order date in the data, not the clock.
-    """
-    as_of = orders.select(F.max("order_date")).scalar()
-    metrics = orders.groupBy("customer_id").agg(
+def order_metrics(orders: DataFrame) -> DataFrame:
+    """What the customer dimension takes from each customer's orders."""
+    return orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("total_amount").alias("_ltv"),
         F.avg("total_amount").cast("double").alias("_avg"),
         F.max("order_date").alias("last_purchase_date"),
         F.min("order_date").alias("first_purchase_date"),
     )
-    joined = customers.join(metrics, "customer_id", "left")
+
+
+def dim_customers(customers: DataFrame, orders: DataFrame, now=None, metrics: DataFrame | None = None) -> DataFrame:
+    """Customer dimension: order metrics, value segment and churn risk.
+
+    Orders are aggregated per customer before the join, unless their
+    ``metrics`` are at hand. Days since the last purchase count up to the newest
+    order date in the data, not the clock.
+    """
+    as_of = orders.select(F.max("order_date")).scalar()
+    joined = customers.join(order_metrics(orders) if metrics is None else metrics, "customer_id", "left")
     ltv = F.coalesce(F.col("_ltv"), F.lit(0).cast(MONEY)).cast(MONEY)
     days = F.datediff(as_of, F.col("last_purchase_date")).cast("bigint")
     return joined.select(
@@ -141,15 +146,18 @@ def fct_orders(orders: DataFrame, items: DataFrame, now=None) -> DataFrame:
     )
 
 
-def mart_revenue_summary(orders: DataFrame, now=None) -> DataFrame:
+def mart_revenue_summary(orders: DataFrame, now=None, firsts: DataFrame | None = None) -> DataFrame:
     """Monthly orders, customers, revenue and new against repeat customers per shipping country.
 
     Distinct counts are done in two aggregation levels (customer, then
     month x country) instead of several DISTINCT aggregates, which would
-    multiply the rows shuffled.
+    multiply the rows shuffled. ``firsts`` has each customer's
+    ``first_purchase_date`` where ``orders`` are only part of all.
     """
     dated = orders.where(F.col("order_date").isNotNull())
-    first_month = dated.groupBy("customer_id").agg(F.trunc(F.min("order_date"), "month").alias("_first"))
+    if firsts is None:
+        firsts = dated.groupBy("customer_id").agg(F.min("order_date").alias("first_purchase_date"))
+    first_month = firsts.select("customer_id", F.trunc("first_purchase_date", "month").alias("_first"))
     per_customer = (
         dated.withColumn("summary_date", F.trunc("order_date", "month"))
         .groupBy("summary_date", F.col("shipping_country").alias("country"), "customer_id")

@@ -3,7 +3,7 @@
 Each delta file is one batch, keyed by target table and file name. A run takes
 the files that have no COMPLETED audit row, orders them by arrival time and
 name, folds them into the current snapshot in one pass (equal to applying
-them one at a time), writes the result to a new snapshot folder and then
+them one at a time), writes the buckets of changed keys to a new snapshot and then
 logs the batches COMPLETED with their counts. The newest COMPLETED audit
 row names the current snapshot, so a crash before that row leaves the old
 snapshot in force and a rerun applies the same files again from it; a file
@@ -23,8 +23,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from shoplake.functions.clean import MONEY, blank_to_null, trim_all
 from shoplake.operators.upsert import UpsertSpec, fold_changes
 from shoplake.plans import gold, silver
+from shoplake.sources.buckets import bucket_of, read_buckets, read_index, write_buckets
 from shoplake.sources.layouts import FEED_COLUMNS, FEED_KEYS
-from shoplake.sources.tables import append_log, read_log
+from shoplake.sources.tables import append_log, path_exists, read_log
 
 AUDIT_SCHEMA = StructType([
     StructField("batch_id", StringType()),
@@ -178,9 +179,14 @@ def change_rows(deltas: DataFrame, m: EntityMerge) -> DataFrame:
 
 @dataclass
 class MergeState:
-    """Where an entity's snapshots and the shared audit log live."""
+    """Where an entity's snapshots and the shared audit log live.
+
+    ``buckets`` parts the keys of new tables; a merge rewrites whole buckets,
+    so about one for each gigabyte suits.
+    """
 
     root: str
+    buckets: int = 32
 
     @property
     def audit_path(self) -> str:
@@ -201,15 +207,24 @@ def final_audit(spark: SparkSession, state: MergeState) -> DataFrame:
 
 
 def current_snapshot(spark: SparkSession, state: MergeState, target: str) -> str | None:
-    """Folder of the snapshot named by the target's newest COMPLETED batch, if any."""
+    """Folder of the snapshot named by the target's newest COMPLETED batch, or of the base that ``store_base`` wrote, if any."""
     done = final_audit(spark, state).where((F.col("target") == target) & (F.col("status") == "COMPLETED"))
     row = done.orderBy(F.col("logged_at").desc()).select("snapshot").limit(1).collect()
-    return row[0]["snapshot"] if row else None
+    if row:
+        return row[0]["snapshot"]
+    base = state.snapshot_path(target, "base")
+    return base if path_exists(spark, f"{base}/index") else None
+
 
+def store_base(spark: SparkSession, m: EntityMerge, base: DataFrame, state: MergeState) -> None:
+    """Write the target as it is before any delta, once."""
+    if not current_snapshot(spark, state, m.target):
+        write_buckets(base.withColumn("_inserted_by", F.lit(None).cast("string")), m.spec.key, state.snapshot_path(m.target, "base"), state.buckets)
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """A merged table without the column that names the file behind each new key."""
-    return spark.read.parquet(path).drop("_inserted_by")
+
+def read_snapshot(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame:
+    """A merged table, or some of its buckets, without the column that names the file behind each new key."""
+    return read_buckets(spark, path, buckets).drop("_inserted_by")
 
 
 def apply_all(m: EntityMerge, base: DataFrame, deltas: DataFrame) -> DataFrame:
@@ -238,11 +253,13 @@ def merge_deltas(spark: SparkSession, m: EntityMerge, base: DataFrame, deltas: D
     # Pending file names drive the audit rows; a run touches a bounded number of files.
     files = [r["source_file"] for r in pending.select("source_file").distinct().orderBy("source_file").collect()]
     snap = current_snapshot(spark, state, m.target)
-    target = read_snapshot(spark, snap) if snap else base
-    if widen_from is not None:
-        target, _ = widen_table(target, widen_from, FEED_COLUMNS[m.entity] + ["source_file", "landed_at"])
+
+    def current(buckets: list[int] | None = None) -> DataFrame:
+        table = read_snapshot(spark, snap, buckets) if snap else base
+        return widen_table(table, widen_from, FEED_COLUMNS[m.entity] + ["source_file", "landed_at"])[0] if widen_from is not None else table
+
     if not files:
-        return target
+        return current()
 
     started = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     ids = {f: batch_id(m.target, f) for f in files}
@@ -264,9 +281,14 @@ def merge_deltas(spark: SparkSession, m: EntityMerge, base: DataFrame, deltas: D
         # Both are counted as written, so neither the feeds nor the fold are computed again.
         changes, out = f"{state.root}/changes/{m.target}/{run_id}", state.snapshot_path(m.target, run_id)
         change_rows(pending, m).write.parquet(changes)
-        fold_changes(target, spark.read.parquet(changes), m.spec).write.parquet(out)
-        merged = spark.read.parquet(changes).groupBy(F.col("_order.file").alias("source_file")).agg(F.count("*").alias("rows_merged"))
-        inserted = (spark.read.parquet(out).where("_inserted_by IS NOT NULL").groupBy(F.col("_inserted_by").alias("source_file"))
+        changed, buckets, touched = spark.read.parquet(changes), state.buckets, None
+        if snap:
+            buckets = read_index(spark, snap).buckets
+            touched = [r[0] for r in changed.select(bucket_of(m.spec.key, buckets)).distinct().collect()]
+        write_buckets(fold_changes(current(touched), changed, m.spec), m.spec.key, out, buckets, snap)
+        merged = changed.groupBy(F.col("_order.file").alias("source_file")).agg(F.count("*").alias("rows_merged"))
+        written = spark.read.schema("_inserted_by string").parquet(f"{out}/rows")
+        inserted = (written.where("_inserted_by IS NOT NULL").groupBy(F.col("_inserted_by").alias("source_file"))
                     .agg(F.count("*").alias("rows_inserted")))
         counts = merged.join(inserted, "source_file", "left").fillna(0, ["rows_inserted"]).withColumn(
             "rows_updated", F.col("rows_merged") - F.col("rows_inserted"))

@@ -82,14 +82,12 @@ def audit_rows(final_audit: DataFrame) -> DataFrame:
     )
 
 
-def rpt_cto_dashboard(history: DataFrame, final_audit: DataFrame, assertions: DataFrame) -> DataFrame:
-    """Pipeline jobs, merge audit rows and assertion results in one table, newest first."""
-    checks = assertions.select(*[F.lit(None).cast("string").alias(c) if c == "source_file" else F.col(c)
+def rpt_cto_dashboard(history: DataFrame, final_audit: DataFrame, assertions: DataFrame | None = None) -> DataFrame:
+    """Pipeline jobs, merge audit rows and assertion results, if given, in one table, newest first."""
+    runs = history.select(*OPS_COLUMNS).unionByName(audit_rows(final_audit).select(*OPS_COLUMNS))
+    checks = runs.limit(0) if assertions is None else assertions.select(*[F.lit(None).cast("string").alias(c) if c == "source_file" else F.col(c)
                                  for c in OPS_COLUMNS])
-    return (history.select(*OPS_COLUMNS)
-            .unionByName(audit_rows(final_audit).select(*OPS_COLUMNS))
-            .unionByName(checks)
-            .orderBy(F.col("started_at").desc_nulls_last()))
+    return runs.unionByName(checks).orderBy(F.col("started_at").desc_nulls_last())
 
 
 def freshness_sla(history: DataFrame, now=REPORT_NOW, hours: float = FRESHNESS_HOURS) -> DataFrame:

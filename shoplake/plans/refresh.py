@@ -85,7 +85,8 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str, now: dt.datetime |
         written[name + "_replayed"] = merge.current_snapshot(spark, state, merge_entity(name)) or ""
     _gold(spark, r_c.drop(*extra), r_o, r_i, r_p, replies, out_dir, now, written, suffix="_refreshed")
 
-    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+    read = lambda name, path: merge.read_snapshot(spark, path) if name.endswith("_replayed") else spark.read.parquet(path)
+    parts = [read(name, path).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows")
              for name, path in sorted(written.items()) if path]
     out = parts[0]

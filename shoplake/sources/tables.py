@@ -6,9 +6,11 @@ folder. Raw CSV feeds are read positionally under their fixed layouts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from shoplake.sources.layouts import FEED_COLUMNS, feed_schema
 
@@ -63,19 +65,26 @@ def read_raw_csv(spark: SparkSession, path: str, entity: str, multiline: bool =
     return df.select(*FEED_COLUMNS[entity], F.col("_metadata.file_name").alias("source_file"))
 
 
-def read_delta_csv(spark: SparkSession, folder: str, entity: str) -> DataFrame:
-    """Every ``*_<entity>_delta.csv`` file of a landing folder, stamped with name and arrival time.
+def landed_delta_files(spark: SparkSession, folder: str, entity: str) -> DataFrame:
+    """``path``, name (``source_file``) and arrival time (``landed_at``) of each ``*_<entity>_delta.csv`` file, without reading any."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", f"*_{entity}_delta.csv").option("recursiveFileLookup", True).load(folder))
+    return files.select("path", F.element_at(F.split("path", "/"), -1).alias("source_file"), F.col("modificationTime").alias("landed_at"))
+
 
-    Arrival time is the file's modification time. A folder without matching
-    files gives an empty table instead of an error.
+def read_delta_csv(spark: SparkSession, paths: list[str], entity: str) -> DataFrame:
+    """Late files of one entity, stamped with name and arrival time.
+
+    Fields are read by position and columns added later are dropped. Arrival
+    time is the file's modification time. No files give an empty table.
     """
+    schema = feed_schema(entity)
+    if not paths:
+        return spark.createDataFrame([], schema).withColumns({"source_file": F.lit(None).cast("string"), "landed_at": F.lit(None).cast("timestamp")})
     df = (
-        spark.read.schema(feed_schema(entity))
-        .option("header", True)
+        spark.read.schema(schema)
+        .option("header", True).option("multiLine", True)
         .option("escape", '"').option("nullValue", UNQUOTED_EMPTY)
-        .option("pathGlobFilter", f"*_{entity}_delta.csv")
-        .option("recursiveFileLookup", True)
-        .csv(folder)
+        .csv(paths)
     )
     return df.select(
         *FEED_COLUMNS[entity],
@@ -121,6 +130,35 @@ def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def load_ndjson(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Newline-delimited JSON under a fixed schema."""
-    return spark.read.schema(schema).json(path)
+VERSIONS = "path string, written_at timestamp"
+
+
+def replace_table(df: DataFrame, root: str) -> None:
+    """Write a new version of the table under ``root``, then make it the current one by a row in the version log."""
+    path = f"{root}/versions/{uuid.uuid4().hex}"
+    write_table(df, path)
+    version = df.sparkSession.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("written_at"))
+    append_log(version, f"{root}/log", "written_at")
+
+
+def current_table(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The newest whole version under ``root``; an empty table before the first."""
+    newest = read_log(spark, f"{root}/log", VERSIONS).agg(F.max_by("path", "written_at")).first()[0]
+    return spark.read.schema(schema).parquet(newest) if newest else spark.createDataFrame([], schema)
+
+
+def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Each line of a folder's ``.json`` files: ``source_file``, the ``line`` as it stands, its ``row`` and the ``reason`` if it has none.
+
+    A line must be one whole JSON object whose values fit the types of
+    ``schema``. Fields that it lacks are NULL.
+    """
+    lines = (spark.read.option("pathGlobFilter", "*.json").option("lineSep", "\n").text(folder)
+             .select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line")))
+    # In brackets, text behind the object is an error as well.
+    whole = F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]")))
+    is_object = F.schema_of_variant(whole).startswith("ARRAY<OBJECT") & F.try_variant_get(whole, "$[1]", "variant").isNull()
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unfit"}
+    parsed = lines.select("*", F.coalesce(is_object, F.lit(False)).alias("whole"), F.from_json("line", StructType([*schema.fields, StructField("unfit", StringType())]), options).alias("row"))
+    reason = F.when(~F.col("whole"), F.lit("not one JSON object")).when(F.col("row.unfit").isNotNull(), F.lit("a value of another type"))
+    return parsed.select("source_file", "line", F.when(reason.isNull(), F.struct(*[F.col("row")[c].alias(c) for c in schema.names])).alias("row"), reason.alias("reason"))

@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 from shoplake.plans.analyses import net_revenue, revenue_vs_target_by_region
-from shoplake.plans.paging import order_pages
+from shoplake.plans.paging import order_pages, read_page, store_pages
 
 MAY, JUNE, JULY = (dt.date(2024, m, 1) for m in (5, 6, 7))
 
@@ -32,10 +32,13 @@ def test_regions_add_up_their_countries(spark):
         (JUNE, None, D(1), D(0), None, D(1), D(0))}
 
 
-def test_pages_are_full_and_newest_first(spark):
+def test_pages_are_full_and_newest_first(spark, tmp_path):
     rows = [(f"o{i:02}", MAY if i % 3 else JUNE, "c", D(i)) for i in range(11)]
     report = spark.createDataFrame(rows, "order_id string, order_date date, customer_id string, order_revenue decimal(38,9)").repartition(3)
     wanted = [r[0] for r in sorted(rows, key=lambda r: (-r[1].toordinal(), r[0]))]
     pages = sorted(order_pages(report, 4).collect())
     assert [r.order_id for r in pages] == wanted and [(r.page, r.position) for r in pages] == [(i // 4 + 1, i % 4 + 1) for i in range(11)]
-    assert [r.order_id for r in sorted(order_pages(report, 4, page=3).collect())] == wanted[8:]
+    store_pages(order_pages(report, 4), str(tmp_path / "pages"))
+    third = read_page(spark, str(tmp_path / "pages"), 3)
+    assert [r.order_id for r in sorted(third.collect())] == wanted[8:] and len(third.inputFiles()) == 1
+    assert read_page(spark, str(tmp_path / "pages"), 99).count() == 0
