@@ -12,6 +12,16 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 SLICE_BYTES = 1 << 20
+#: Texts travel to Python in batches of so many bytes, or of one longer text. The session's own setting goes first.
+BATCH_BYTES, BATCH_SETTING = 4 << 20, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(table: DataFrame) -> DataFrame:
+    """The table, after bounding its session's batches: by default they grow to 64 MB, several of which each task holds."""
+    settings = table.sparkSession.conf
+    if BATCH_SETTING not in settings.getAll:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    return table
 
 
 def slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -35,7 +45,7 @@ def filter_texts(table: DataFrame, text: str, test: Callable[[list[str]], Sequen
             for part in slices(batch, place):
                 yield part.filter(pa.array(test([t or "" for t in part.column(place).to_pylist()]), pa.bool_()))
 
-    return table.mapInArrow(run, table.schema)
+    return in_small_batches(table).mapInArrow(run, table.schema)
 
 
 def map_texts(table: DataFrame, keep: Sequence[str], text: str, compute: Callable[[list[str], pa.RecordBatch], Sequence],
@@ -57,4 +67,4 @@ def map_texts(table: DataFrame, keep: Sequence[str], text: str, compute: Callabl
                 yield pa.RecordBatch.from_arrays(
                     part.columns[:len(keep)] + [c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    return table.select(*keep, F.col(text).alias("text to read")).mapInArrow(run, schema)
+    return in_small_batches(table).select(*keep, F.col(text).alias("text to read")).mapInArrow(run, schema)

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.batches import map_texts, slices
+from shoplake.llm.batches import in_small_batches, map_texts, slices
 from shoplake.operators.components import connected_components
 from shoplake.llm.shingles import shingle_sets
 from shoplake.operators.hot_keys import join_hot_keys
@@ -56,7 +56,7 @@ def shingle_frequencies(docs: DataFrame, size: int, text: str) -> np.ndarray:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], ["bucket", "n"])
 
-    counted = docs.select(text).mapInArrow(count, "bucket int, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counted = in_small_batches(docs).select(text).mapInArrow(count, "bucket int, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(1 << BUCKET_BITS, np.int64)
     total[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
     return total

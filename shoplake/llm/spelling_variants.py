@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.batches import slices
+from shoplake.llm.batches import in_small_batches, slices
 from shoplake.llm.comparison_blocks import GROUP, meet_by_key
 from shoplake.session import stored
 
@@ -41,7 +41,7 @@ def word_counts(docs: DataFrame, least_length: int = 7, text: str = "text") -> D
                 found = Counter(w for t in part.column(0).to_pylist() if t for w in letter_runs(t) if len(w) >= least_length)
                 yield pa.RecordBatch.from_arrays([pa.array([w.decode("latin-1") for w in found], pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
-    return docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return in_small_batches(docs).select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def one_edit_apart(x: str, y: str) -> bool:
