@@ -100,7 +100,10 @@ def train_quality(labelled: DataFrame, texts_per_label: int = 1500, doc_id: str
         # The ids are chosen first, so that only the sample's texts reach the driver.
         own = rows.where(F.col("label") == value)
         ids = [r["doc_id"] for r in own.select("doc_id", order.alias("order")).orderBy("order", "doc_id").limit(texts_per_label).collect()]
-        held[value] = [r["text"] for r in own.where(F.col("doc_id").isin(ids)).select("doc_id", "text").collect()] if ids else []
+        found = own.where(F.col("doc_id").isin(ids)).select("doc_id", "text").collect() if ids else []
+        # In the order of their hashes, so that the same labels give the same model however the rows are partitioned.
+        place = {doc_id: i for i, doc_id in enumerate(ids)}
+        held[value] = [r["text"] for r in sorted(found, key=lambda r: (place[r["doc_id"]], r["text"]))]
     bad, good = held[0], held[1]
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     odds = float(np.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1)))
