@@ -45,7 +45,11 @@ def rpt_cpo_dashboard(spark, data_dir): return _wh(spark, data_dir).rpt_cpo_dash
 def extract_reply_fields(spark, data_dir): return _wh(spark, data_dir).reply_fields
 def customer_ai_raw(spark, data_dir): return _wh(spark, data_dir).customer_ai_raw
 def customer_concierge(spark, data_dir): return _wh(spark, data_dir).customer_concierge
-def product_upsell(spark, data_dir): return _wh(spark, data_dir).product_upsell
+def product_upsell(spark, data_dir):
+    """Advice per product, made and written for one of four shards of the products after the other."""
+    wh = _wh(spark, data_dir)
+    return enrich.in_shards(stored(wh.dim_products, "products"), "product_id", lambda part: enrich.product_upsell(part, wh.model_replies, wh.now),
+                            new_run_dir(spark, "product-upsell"))
 def ai_enriched_profiles(spark, data_dir):
     """Names and money keep their policy tags in the columns' metadata."""
     wh = _wh(spark, data_dir)

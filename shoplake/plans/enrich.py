@@ -9,6 +9,7 @@ runs Python, batched over Arrow in ``mapInPandas``.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from shoplake.functions.replies import reply_object, string_field
 from shoplake.operators.dedup import latest_per_key
 from shoplake.operators.measures import ratio
+from shoplake.sources.tables import VERSIONS, current_table, read_log, replace_table
 
 # Prompt texts sent to the model; the model is asked for one JSON object.
 PROMPT_HEADER = "Respond with ONLY a JSON object. No markdown, no code blocks."
@@ -88,6 +90,22 @@ def prompt_shards(prompts: DataFrame, shards: int = 4) -> DataFrame:
     return prompts.select("product_id", shard_of("product_id", shards).alias("shard"))
 
 
+def in_shards(subjects: DataFrame, key: str, work: Callable[[DataFrame], DataFrame], root: str, shards: int = 4) -> DataFrame:
+    """``work`` applied to one hash shard of the subjects after the other, each written under ``root``; returns all results.
+
+    A shard that is complete there is not worked on again, so a run that
+    stopped goes on with the shard that failed. Subjects without a key belong
+    to a shard like any other.
+    """
+    spark, results = subjects.sparkSession, []
+    for shard in range(shards):
+        place, result = f"{root}/shard-{shard}", work(subjects.where(shard_of(key, shards) == shard))
+        if read_log(spark, f"{place}/log", VERSIONS).isEmpty():
+            replace_table(result, place)
+        results.append(current_table(spark, place, result.schema))
+    return reduce(DataFrame.unionByName, results)
+
+
 def reply_fields(replies: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Both fields of every reply, with per-field fallbacks, a parsed flag and a fallback flag.
 

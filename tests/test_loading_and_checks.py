@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplake.plans import enrich
@@ -77,3 +78,17 @@ def test_retry_calls_failed_subjects_only(spark, tmp_path):
         ("customer", "c3", "ask 3 at 0.1, 150", "", 2, True), ("product", "p1", "ask p at 0.1, 150", "", 2, True)}
     assert [r.subject_id for r in enrich.enrichment_retry_targets(customers, products, after).collect()] == ["c2"]
     assert after.where(F.col("reply_id") > 4).count() == 3
+
+
+def test_only_the_failed_shard_is_repeated(spark, tmp_path):
+    products = spark.createDataFrame([(f"p{i}",) for i in range(40)] + [(None,)], "product_id string")
+
+    def work(run, fails):
+        answer = F.when(enrich.shard_of("product_id") == fails, F.raise_error(F.lit("no answer"))).otherwise(F.lit(run))
+        return lambda part: part.select("product_id", answer.cast("int").alias("run"))
+
+    with pytest.raises(Exception, match="no answer"):
+        enrich.in_shards(products, "product_id", work(1, 2), str(tmp_path)).collect()
+    done = enrich.in_shards(products, "product_id", work(2, -1), str(tmp_path))
+    assert done.count() == 41 and done.select("product_id").distinct().count() == 41
+    assert {(r[0], r[1]) for r in done.select(enrich.shard_of("product_id"), "run").collect()} == {(0, 1), (1, 1), (2, 2), (3, 2)}
