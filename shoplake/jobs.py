@@ -344,8 +344,10 @@ def failure_alerts(spark, data_dir):
     root = new_run_dir(spark, "failure-alerts")
     path = table_path(data_dir, "warehouse_jobs")
     schema = spark.read.parquet(path).schema
+    # A file stream takes plain paths for folders; a pattern finds the table as one file or as a folder of files.
+    folder, name = path.rsplit("/", 1)
     for _ in range(2):
-        alerts.failure_alert_stream(spark, data_dir, "warehouse_jobs.parquet", schema, f"{root}/result",
+        alerts.failure_alert_stream(spark, f"{folder}/{{{name}}}", "*", schema, f"{root}/result",
                                     f"{root}/checkpoint").awaitTermination()
     return alerts.failure_alerts(spark, f"{root}/result")
 

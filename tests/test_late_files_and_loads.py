@@ -7,6 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from shoplake import jobs as reports
 from shoplake.plans import gold, merge
 from shoplake.plans.activity import active_customers, customers_in, daily_customers
 from shoplake.plans.load_replies import load_replies, replies
@@ -96,3 +97,11 @@ def test_alerts_count_late_jobs_and_forget_closed_windows(spark, tmp_path):
     assert run((2, 1), (1, 3)) == ({1: 3, 2: 1}, 2)
     assert run((9, 1)) == ({1: 3, 2: 1, 9: 1}, 1)
     assert run((1, 4), (9, 2)) == ({1: 3, 2: 1, 9: 2}, 1)
+
+
+def test_alerts_read_the_job_log_as_a_file_and_as_a_folder(spark, data_root, tmp_path):
+    """The log's rows are the same, in one file or in three."""
+    one = os.path.join(data_root, "sf0.001")
+    spark.read.parquet(f"{one}/warehouse_jobs.parquet").repartition(3).write.parquet(f"{tmp_path}/warehouse_jobs.parquet")
+    found = [sorted(reports.failure_alerts(spark, folder).collect()) for folder in (one, str(tmp_path))]
+    assert found[0] and found[0] == found[1]
