@@ -27,6 +27,24 @@ def test_untouched_buckets_keep_their_files(spark, tmp_path):
     assert read_buckets(spark, f"{tmp_path}/3").count() == 0
 
 
+def test_small_merges_write_changed_rows_only(spark, data_root, tmp_path, monkeypatch):
+    """One late file after the other, up to buckets being written whole again, gives what all files give at once."""
+    monkeypatch.setattr(merge, "MOST_FOLDERS", 3)
+    wh = Warehouse(spark, os.path.join(data_root, "sf0.001"))
+    state, rules, orders = merge.MergeState(str(tmp_path / "state"), 2), merge.orders_merge(), wh.fct_orders.count()
+    merge.store_base(spark, rules, wh.fct_orders, state)
+    deltas = wh.deltas("orders").where("trim(order_id) <> '' AND trim(customer_id) <> ''").withColumn("part", F.ntile(4).over(Window.orderBy("order_id")))
+    deltas = deltas.withColumn("source_file", F.format_string("%02d_%s", "part", "source_file")).drop("part").localCheckpoint()
+    written = []
+    for part in range(1, 5):
+        one = deltas.where(F.col("source_file").startswith(f"{part:02d}_"))
+        merged = merge.merge_deltas(spark, rules, None, one, state)
+        written.append(spark.read.parquet(f"{merge.current_snapshot(spark, state, rules.target)}/rows").count())
+    assert max(written[:2]) < orders / 2 <= written[2]
+    drop = lambda table: table.drop("updated_at").collect()
+    assert normalise(drop(merged)) == normalise(drop(merge.apply_all(rules, wh.fct_orders, deltas)))
+
+
 def test_a_merge_writes_changed_buckets_only(spark, data_root, tmp_path):
     wh = Warehouse(spark, os.path.join(data_root, "sf0.001"))
     state, rules = merge.MergeState(str(tmp_path / "state"), 64), merge.orders_merge()
