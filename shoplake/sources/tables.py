@@ -18,6 +18,9 @@ from shoplake.sources.layouts import FEED_COLUMNS, feed_schema
 # Sentinel null marker: with it an unquoted empty field reads as NULL while a
 # quoted empty field ("") stays an empty string, as in the landed files.
 UNQUOTED_EMPTY = "\u0001"
+#: A task reads so many bytes of a table. Sorted by key, as cleaning does, they fill many times as much memory.
+#: The session's own setting goes first.
+SCAN_BYTES, SCAN_SETTING = 32 << 20, "spark.sql.files.maxPartitionBytes"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,6 +43,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one named Parquet table from a data folder; zone-less timestamps become UTC instants."""
+    if SCAN_SETTING not in spark.conf.getAll:
+        spark.conf.set(SCAN_SETTING, SCAN_BYTES)
     return as_instants(spark.read.parquet(table_path(data_dir, name)))
 
 
