@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.clean import blank_to_null, trim_all
+from shoplake.functions.clean import blank_to_null
+from shoplake.operators.hot_keys import join_hot_keys
 from shoplake.operators.measures import ratio
 from shoplake.sources.layouts import FEED_KEYS, RAW_TABLES
 
@@ -23,10 +24,12 @@ def raw_key_duplicates(raws: dict[str, DataFrame]) -> DataFrame:
     """Trimmed keys found on two or more rows of a raw feed, with their row and file counts."""
     parts = []
     for entity, df in raws.items():
-        key = blank_to_null(F.col(FEED_KEYS[entity]))
-        counts = df.where(key.isNotNull()).groupBy(trim_all(F.col(FEED_KEYS[entity])).alias("key_value")).agg(
-            F.count(F.lit(1)).alias("row_count"), F.count_distinct("source_file").alias("file_count"))
-        parts.append(counts.where(F.col("row_count") > 1).select(
+        rows = df.select(blank_to_null(F.col(FEED_KEYS[entity])).alias("key_value"), "source_file").where(F.col("key_value").isNotNull())
+        again = rows.groupBy("key_value").agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
+        # Files are told apart for repeated keys only, so that a task never holds all keys with all their files.
+        counts = join_hot_keys(rows, again, ["key_value"]).groupBy("key_value", "row_count").agg(
+            F.count_distinct("source_file").alias("file_count"))
+        parts.append(counts.select(
             F.lit(RAW_TABLES[entity]).alias("table_name"), "key_value",
             F.col("row_count").cast("bigint").alias("row_count"),
             F.col("file_count").cast("bigint").alias("file_count")))
