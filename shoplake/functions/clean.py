@@ -13,7 +13,8 @@ from pyspark.sql.types import DecimalType
 # Money is exact decimal with nine places.
 MONEY = DecimalType(38, 9)
 
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# All characters that Unicode counts as white space.
+_WHITE_SPACE = "\t\n\x0b\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 _DECIMAL_LITERAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 _INTEGER_LITERAL = r"^[+-]?[0-9]+\z"
 _STRICT_TIMESTAMP = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
@@ -28,7 +29,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_all(c: Column | str) -> Column:
     """Strip leading and trailing white space, including tabs and newlines."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(_WHITE_SPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:

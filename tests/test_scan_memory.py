@@ -1,5 +1,6 @@
 """What one task holds while it cleans feeds or counts their keys stays bounded as feeds grow."""
 
+from shoplake.functions.clean import trim_all
 from shoplake.plans.quality import raw_key_duplicates
 from shoplake.sources.tables import SCAN_BYTES, SCAN_SETTING, read_table
 
@@ -20,3 +21,10 @@ def test_files_are_counted_for_repeated_keys_only(spark):
     assert sorted(map(tuple, found.collect())) == [("raw_orders", "A", 3, 2), ("raw_orders", "B", 2, 1)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" in plan and plan.index("count(distinct source_file") < plan.index("Join")
+
+
+def test_all_unicode_white_space_is_trimmed_without_a_pattern(spark):
+    spaces = "\t\n\x0b\f\r \x85\xa0\u1680\u2000\u200a\u2028\u2029\u202f\u205f\u3000"
+    rows = spark.createDataFrame([(f"{spaces}a{spaces}b{spaces}",), (spaces,), ("\u200b",), (None,)], "t string").select(trim_all("t").alias("t"))
+    assert [r.t for r in rows.collect()] == [f"a{spaces}b", "", "\u200b", None]
+    assert "regexp" not in rows._jdf.queryExecution().optimizedPlan().toString()
